@@ -1,10 +1,15 @@
 """Table constraints that need more than one row: the unique transaction id.
 
 A storable row is kept when its id is not already in the stored table and no
-earlier storable row (in arrival order) has it. The stored table's ids are
-read as one pruned column; within the input, the first arrival per id is a
-window over a hash partitioning on ``id``, which the anti/outer join with the
-stored ids then reuses, so the input is shuffled once.
+earlier storable row (in arrival order) has it.
+
+Plan: one shuffle of the input on a join key, a left join with the stored
+ids (one pruned column), and a ``row_number`` window that reuses the join's
+partitioning. Rows that cannot be stored take a spread-out key outside the
+32-bit id range, so they never match and a mass of NULL or bad ids cannot
+pile up in one task. There is no filter before the shuffle: a filter on a
+computed column would be pushed below the projection and re-evaluate the
+parsers once per reference.
 """
 
 from __future__ import annotations
@@ -20,15 +25,14 @@ from cardflow.schema import DUPLICATE_ID
 # stored table; larger inputs use a shuffled join.
 BROADCAST_ID_LIMIT = 2_000_000
 
+# Unstorable rows are spread over this many keys below the 32-bit range.
+_SPREAD = 4096
+_OUTSIDE = -(2**40)
 
-def stored_id_set(stored: DataFrame) -> DataFrame:
-    """Ids of the stored table as ``int``, one pruned column.
 
-    An id outside 32 bits can never equal a storable id, so it is dropped.
-    Keeping the key type equal to the input's lets the join reuse the input's
-    partitioning on ``id``.
-    """
-    return stored.select(F.col("id").try_cast("int").alias("id")).where(F.col("id").isNotNull())
+def stored_id_set(stored: DataFrame) -> DataFrame:
+    """Ids of the stored table as ``bigint``, one pruned column."""
+    return stored.select(F.col("id").cast("long").alias("_sid")).where(F.col("_sid").isNotNull())
 
 
 def mark_first_arrivals(
@@ -37,27 +41,25 @@ def mark_first_arrivals(
     order: Sequence[str],
     storable_col: str = "storable",
 ) -> DataFrame:
-    """Add ``kept``: the first storable arrival of an id not already stored.
+    """Add ``kept``: true for the first storable arrival of an id not already stored.
 
     ``df`` has ``id`` and a boolean ``storable`` column; ``order`` columns give
     arrival order (ties between exact copies resolve to one of them).
-    Non-storable rows get ``kept`` NULL.
+    ``stored_ids`` comes from ``stored_id_set``. Unstorable rows get false.
     """
-    storable = df.where(F.col(storable_col))
-    other = df.where(~F.col(storable_col))
-    w = Window.partitionBy("id").orderBy(*order)
-    ranked = storable.withColumn("_arrival", F.row_number().over(w))
-    known = stored_ids.select("id", F.lit(True).alias("_in_stored"))
-    marked = ranked.join(known, "id", "left")
-    marked = marked.withColumn(
-        "kept", (F.col("_arrival") == 1) & F.col("_in_stored").isNull()
-    ).drop("_arrival", "_in_stored")
-    return marked.unionByName(other.withColumn("kept", F.lit(None).cast("boolean")))
-
-
-def with_duplicate_code(df: DataFrame) -> DataFrame:
-    """Append ``duplicate_id`` to ``violations`` of storable rows not kept."""
+    spread = F.lit(_OUTSIDE) - F.pmod(F.xxhash64(*order), F.lit(_SPREAD))
+    keyed = df.withColumn("_k", F.when(F.col(storable_col), F.col("id").cast("long")).otherwise(spread))
+    known = stored_ids.select("_sid", F.lit(True).alias("_in_stored"))
+    joined = keyed.join(known, keyed["_k"] == known["_sid"], "left").drop("_sid")
+    w = Window.partitionBy("_k").orderBy(*order)
+    ranked = joined.withColumn("_arrival", F.row_number().over(w))
+    kept = F.col(storable_col) & (F.col("_arrival") == 1) & F.col("_in_stored").isNull()
+    return ranked.withColumn("kept", kept).drop("_k", "_arrival", "_in_stored")
+
+
+def with_duplicate_code(df: DataFrame, storable_col: str = "storable") -> DataFrame:
+    """Set ``violations`` of storable rows that were not kept to ``[duplicate_id]``."""
     return df.withColumn(
         "violations",
-        F.when(F.col("kept") == F.lit(False), F.array(F.lit(DUPLICATE_ID))).otherwise(F.col("violations")),
+        F.when(F.col(storable_col) & ~F.col("kept"), F.array(F.lit(DUPLICATE_ID))).otherwise(F.col("violations")),
     )
