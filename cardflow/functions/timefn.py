@@ -74,7 +74,7 @@ def chunk_starts_overlapping(start: str, end: str, width_days: int = CHUNK_DAYS)
     range scans add these to prune whole chunks.
     """
     lo = chunk_start(F.lit(start).cast("timestamp_ntz"), width_days)
-    hi = day_of(F.lit(end).cast("timestamp_ntz"))
+    hi = chunk_start(F.lit(end).cast("timestamp_ntz"), width_days)
     return lo, hi
 
 
