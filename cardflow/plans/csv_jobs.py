@@ -112,3 +112,39 @@ def reject_replay(spark: SparkSession, folder: str, now: dt.datetime = S.DEFAULT
     corrected = L.correct_leading_hash(first.rejects).select(*L.ARRIVAL, *RECORD_FIELDS)
     second = L.load_records(corrected, table, rejects, now, earlier=S.stored(spark, folder))
     return second.stored
+
+
+# --- CSV drop files (lines with their own headers) ----------------------------
+
+DROP_ORDER = ("src_file", "line_no")
+
+
+def csv_header_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Per drop file: required and extra columns, data lines and malformed lines."""
+    from cardflow.operators.csv_text import header_report
+
+    return header_report(S.csv_lines(spark, folder))
+
+
+def run_file_ingest(spark: SparkSession, folder: str, now: dt.datetime = S.DEFAULT_NOW, run_dir: str | None = None):
+    """Load the drop files' records into a fresh table; returns (result, table, rejects, line_rejects)."""
+    from cardflow.operators.csv_text import lines_to_records
+
+    run_dir = run_dir or new_run_dir(spark, "csv_file_ingest")
+    table = TransactionTable(spark, f"{run_dir}/transactions")
+    rejects = RejectsTable(spark, f"{run_dir}/rejects")
+    line_rejects = RejectsTable(spark, f"{run_dir}/line_rejects")
+    recs = lines_to_records(S.csv_lines(spark, folder))
+    bad = recs.where(F.col("problem").isNotNull()).select(
+        *DROP_ORDER, "line", F.array("problem").alias("violations"), F.lit(now).cast("timestamp").alias("rejected_at")
+    )
+    line_rejects.append(bad, "lines")
+    good = recs.where(F.col("problem").isNull()).select(*DROP_ORDER, *RECORD_FIELDS)
+    result = L.load_records(good, table, rejects, now, earlier=S.stored(spark, folder), order=DROP_ORDER)
+    return result, table, rejects, line_rejects
+
+
+def csv_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Load CSV drop files (any column order) like the exports; the newly stored rows."""
+    result, _, _, _ = run_file_ingest(spark, folder)
+    return result.stored
