@@ -40,10 +40,13 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def has_data(spark: SparkSession, path: str) -> bool:
-    return _exists(spark, f"{path}/_SUCCESS") or (_exists(spark, path) and _has_parquet(spark, path))
+    return _exists(spark, f"{path}/_SUCCESS") or (_exists(spark, path) and has_parquet(spark, path))
 
 
-def _has_parquet(spark: SparkSession, path: str) -> bool:
+def has_parquet(spark: SparkSession, path: str) -> bool:
+    """Whether any Parquet file lies under ``path`` (a recursive listing)."""
+    if not _exists(spark, path):
+        return False
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

@@ -82,6 +82,8 @@ class TopicIngest:
 
     ``earlier``: transactions stored before this table existed (ids taken).
     ``now``: fixed processing time, or None for the wall clock at each batch.
+    ``mirrors``: further sinks (e.g. a JDBC table) handed each batch's stored
+    rows; each must skip ids it already holds, so a retry is harmless.
     ``on_error``: "raise" stops the query so a restart retries the batch;
     "skip" records the batch id as skipped and goes on.
     """
@@ -95,6 +97,7 @@ class TopicIngest:
     on_error: str = "raise"
     stream_id: str = field(default_factory=lambda: uuid.uuid4().hex[:12])
     sink_hook: Callable[[str, int], None] | None = None
+    mirrors: list = field(default_factory=list)
 
     def load_id(self, batch_id: int) -> str:
         return f"{self.stream_id}-{batch_id}"
@@ -118,15 +121,15 @@ class TopicIngest:
 
     def _write_batch(self, batch: DataFrame, batch_id: int, load_id: str) -> None:
         now = self.now or dt.datetime.now(dt.timezone.utc)
-        topic = batch.select("partition", "offset", "value").persist(StorageLevel.MEMORY_AND_DISK)
+        decoded = decode_messages(batch.select("partition", "offset", "value"), keep=("partition", "offset", "value"))
+        decoded = decoded.persist(StorageLevel.MEMORY_AND_DISK)
+        judged = None
         try:
-            read = topic.count()
-            decoded = decode_messages(topic, keep=("partition", "offset", "value"))
-            decoded = decoded.persist(StorageLevel.MEMORY_AND_DISK)
-            n_ids = decoded.where("id is not null").count()
-            taken = probe_taken_ids(decoded, self._taken(load_id), n_ids)
+            sizes = decoded.agg(F.count(F.lit(1)).alias("n"), F.count("id").alias("ids")).first()
+            taken = probe_taken_ids(decoded, self._taken(load_id), sizes["ids"])
             judged = judge_messages(decoded, taken, keep=("partition", "offset", "value"))
             judged = judged.persist(StorageLevel.MEMORY_AND_DISK)
+            outcome = judged.agg(F.count(F.when(F.col("kept"), 1)).alias("stored"), F.count(F.lit(1)).alias("n")).first()
             new_rows = enrich(judged.where("kept"), now)
             own = self.table.rows_of_load(load_id).select("id")
             self.table.append(new_rows.join(own, "id", "left_anti"), load_id)
@@ -137,13 +140,13 @@ class TopicIngest:
                 F.lit(now).cast("timestamp").alias("rejected_at"),
             )
             self.rejects.append(rejected, load_id)
-            stored = self.table.rows_of_load(load_id).count()
-            n_rej = self.rejects.read().where(F.col(LOAD_ID) == load_id).count() if self.rejects.exists() else 0
-            self.log.record(batch_id, load_id, read, stored, n_rej)
-            judged.unpersist()
-            decoded.unpersist()
+            for sink in self.mirrors:
+                sink.append(self.table.rows_of_load(load_id))
+            self.log.record(batch_id, load_id, sizes["n"], outcome["stored"], outcome["n"] - outcome["stored"])
         finally:
-            topic.unpersist()
+            if judged is not None:
+                judged.unpersist()
+            decoded.unpersist()
 
     def start(
         self,
