@@ -245,3 +245,27 @@ def duplicate_id_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_rejects(run: IngestRun) -> DataFrame:
     return run.rejects.read().drop(LOAD_ID)
+
+
+def jdbc_sink_append(spark: SparkSession, folder: str, url: str | None = None, table: str = "transactions",
+                     user: str | None = None, password: str | None = None, driver: str | None = None,
+                     now: dt.datetime | None = S.DEFAULT_NOW) -> DataFrame:
+    """Stream the topic into the table and mirror each batch over JDBC; the JDBC table read back.
+
+    Without a URL an embedded in-memory Derby database private to this
+    process is used (no server is started).
+    """
+    import uuid
+
+    from cardflow.sinks.jdbc import JdbcTable
+
+    if url is None:
+        url = f"jdbc:derby:memory:cardflow_{uuid.uuid4().hex[:12]};create=true"
+        driver = driver or "org.apache.derby.iapi.jdbc.AutoloadedDriver"
+    target = JdbcTable(spark, url, table, user, password, driver)
+    target.create_if_absent()
+    run = IngestRun(spark, folder, "jdbc_sink_append", now=now)
+    run.ingest.mirrors.append(target)
+    run.stage_topic(MAX_BATCH_MESSAGES * 2)
+    run.run(max_files_per_trigger=1)
+    return target.read()

@@ -161,7 +161,12 @@ CSV_ROW_SCHEMA = T.StructType(
 
 
 def table_ddl(name: str, string_lengths: bool = True) -> str:
-    """Column list for a relational CREATE TABLE of the stored table."""
+    """CREATE TABLE statement for the stored table in a relational database.
+
+    With ``string_lengths`` false, text columns are CLOBs (for databases
+    whose Spark dialect binds NULL text as CLOB, such as Derby); the length
+    limits are then enforced before rows are written.
+    """
     types = {
         "id": "INTEGER NOT NULL PRIMARY KEY",
         "date": "TIMESTAMP NOT NULL",
@@ -173,6 +178,6 @@ def table_ddl(name: str, string_lengths: bool = True) -> str:
         "month": "INTEGER",
     }
     for col, n in TEXT_LIMITS.items():
-        types[col] = f"VARCHAR({n})" if string_lengths else "VARCHAR(32672)"
+        types[col] = f"VARCHAR({n})" if string_lengths else "CLOB"
     cols = ",\n  ".join(f"{c} {types[c]}" for c in TABLE_COLUMNS)
     return f"CREATE TABLE {name} (\n  {cols}\n)"

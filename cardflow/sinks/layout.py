@@ -1,65 +1,25 @@
 """Table layout jobs: the clustered rewrite and file compaction.
 
-A table folder may hold versions: ``<root>/_versions/<id>/`` with a pointer
-file ``<root>/_CURRENT`` naming the live one. Readers resolve the pointer
-once and read one version's files, so a compaction that writes a new
-version and then replaces the pointer (a single-file rename) switches every
-later reader at once, and no reader ever sees old and new files mixed.
-Old versions are left in place for readers still holding them.
+Micro-batch appends leave many small files per chunk. ``compact`` rewrites
+the live version into a new one, range-partitioned on (chunk, client) so a
+busy chunk is split over several tasks and a quiet one shares a task, each
+chunk sorted by client then merchant; then it switches the table's pointer
+(see ``cardflow.sinks.versions``). Row content never changes.
 """
 
 from __future__ import annotations
 
-import uuid
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardflow.schema import CHUNK_DAYS, TABLE_COLUMNS
 from cardflow.sinks.table import CHUNK, clustered
+from cardflow.sinks.versions import current_version, new_version_path, point_to
 
-POINTER = "_CURRENT"
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def current_version(spark: SparkSession, root: str) -> str:
-    """The folder holding the live files of the table at ``root``."""
-    p, fs = _fs(spark, f"{root}/{POINTER}")
-    if not fs.exists(p):
-        return root
-    stream = fs.open(p)
-    try:
-        reader = spark.sparkContext._jvm.java.io.BufferedReader(
-            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
-        )
-        name = reader.readLine().strip()
-    finally:
-        stream.close()
-    return f"{root}/_versions/{name}"
-
-
-def _point_to(spark: SparkSession, root: str, name: str) -> None:
-    tmp, fs = _fs(spark, f"{root}/.{POINTER}.{uuid.uuid4().hex}")
-    out = fs.create(tmp, False)
-    try:
-        out.write(bytearray(name.encode("utf-8")))
-    finally:
-        out.close()
-    dst, _ = _fs(spark, f"{root}/{POINTER}")
-    # rename() does not replace an existing file on every file system; the
-    # rename-over below is atomic where the file system supports it.
-    jvm = spark.sparkContext._jvm
-    try:
-        fs.rename(tmp, dst, jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE)
-    except Exception:
-        if fs.exists(dst):
-            fs.delete(dst, False)
-        fs.rename(tmp, dst)
+# Target rows per file after compaction (about 128 MB of transactions).
+ROWS_PER_FILE = 2_000_000
 
 
 def read_table(spark: SparkSession, root: str) -> DataFrame:
@@ -72,35 +32,33 @@ def write_clustered(rows: DataFrame, root: str, width_days: int = CHUNK_DAYS) ->
     clustered(out, width_days).write.mode("overwrite").partitionBy(CHUNK).parquet(root)
 
 
-def compact(spark: SparkSession, root: str, rows_per_file: int = 5_000_000, width_days: int = CHUNK_DAYS) -> str:
-    """Rewrite the live version into one sorted file per chunk (or per ``rows_per_file``).
-
-    Returns the new version's folder. Row content is unchanged; readers switch
-    when the pointer is replaced.
-    """
+def compact(spark: SparkSession, root: str, rows_per_file: int = ROWS_PER_FILE) -> str:
+    """Rewrite the live version into fewer, sorted files per chunk; returns the new folder."""
     live = spark.read.parquet(current_version(spark, root))
-    name = uuid.uuid4().hex
-    target = f"{root}/_versions/{name}"
+    tasks = max(1, math.ceil(live.count() / rows_per_file))
+    name, target = new_version_path(root)
     cols = [c for c in live.columns if c != CHUNK]
     (
         live.select(*cols, CHUNK)
-        .repartition(CHUNK)
+        .repartitionByRange(tasks, CHUNK, "client_id")
         .sortWithinPartitions(CHUNK, "client_id", "merchant_id", "date")
         .write.option("maxRecordsPerFile", rows_per_file)
         .partitionBy(CHUNK)
         .parquet(target)
     )
-    _point_to(spark, root, name)
+    point_to(spark, root, name)
     return target
 
 
 def count_files(spark: SparkSession, path: str) -> int:
-    p, fs = _fs(spark, path)
+    """Parquet files under ``path`` (hidden folders included)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     it = fs.listFiles(p, True)
     n = 0
     while it.hasNext():
-        f = it.next().getPath()
-        if f.getName().endswith(".parquet") and "/_versions/" not in f.toString().replace(path, "", 1):
+        if it.next().getPath().getName().endswith(".parquet"):
             n += 1
     return n
 

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from cardflow.functions.timefn import chunk_start
 from cardflow.schema import CHUNK_DAYS, TABLE_COLUMNS, TABLE_SCHEMA
+from cardflow.sinks.versions import current_version
 
 LOAD_ID = "load_id"
 CHUNK = "chunk_start"
@@ -76,14 +77,18 @@ class TransactionTable:
     root: str
     width_days: int = CHUNK_DAYS
 
+    def live(self) -> str:
+        """Folder of the live version (see ``cardflow.sinks.versions``)."""
+        return current_version(self.spark, self.root)
+
     def exists(self) -> bool:
-        return has_data(self.spark, self.root)
+        return has_data(self.spark, self.live())
 
     def read_files(self) -> DataFrame:
         """All columns on disk: the 14 table columns, ``load_id`` and ``chunk_start``."""
         if not self.exists():
             return self.spark.createDataFrame([], STORED_FILE_SCHEMA)
-        return self.spark.read.schema(STORED_FILE_SCHEMA).parquet(self.root)
+        return self.spark.read.schema(STORED_FILE_SCHEMA).parquet(self.live())
 
     def read(self) -> DataFrame:
         """The 14 table columns plus ``chunk_start``."""
@@ -95,7 +100,7 @@ class TransactionTable:
     def append(self, rows: DataFrame, load_id: str) -> None:
         """Append table rows (14 columns) written by ``load_id``."""
         out = rows.select(*TABLE_COLUMNS).withColumn(LOAD_ID, F.lit(load_id))
-        clustered(out, self.width_days).write.mode("append").partitionBy(CHUNK).parquet(self.root)
+        clustered(out, self.width_days).write.mode("append").partitionBy(CHUNK).parquet(self.live())
 
 
 @dataclass
