@@ -22,7 +22,7 @@ from cardflow.session import new_run_dir
 from cardflow.sinks.table import LOAD_ID, RejectsTable, TransactionTable
 from cardflow.sources import tables as S
 from cardflow.sources.topic import read_topic_stream, write_topic
-from cardflow.streaming.ingest import BatchLog, TopicIngest, run_to_end
+from cardflow.streaming.ingest import BatchLog, StreamFailed, TopicIngest, run_to_end
 
 # Messages per segment file of the offline topic, and per micro-batch where a
 # job bounds its batches.
@@ -109,7 +109,7 @@ def stream_restart_recovery(spark: SparkSession, folder: str) -> DataFrame:
     run.ingest.sink_hook = die_mid_batch
     try:
         run.run(max_files_per_trigger=1)
-    except RuntimeError:
+    except StreamFailed:
         pass
     run.ingest.sink_hook = None
     run.run(max_files_per_trigger=1)
@@ -140,7 +140,7 @@ def stream_batch_error_policy(spark: SparkSession, folder: str) -> DataFrame:
         try:
             run.run(max_files_per_trigger=1)
             stopped = False
-        except RuntimeError:
+        except StreamFailed:
             stopped = True
         if stopped:
             run.run(max_files_per_trigger=1)

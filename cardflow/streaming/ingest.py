@@ -173,9 +173,16 @@ class TopicIngest:
         return writer.start()
 
 
+class StreamFailed(RuntimeError):
+    """A streaming query stopped with an error; its checkpoint allows a restart."""
+
+
 def run_to_end(query: StreamingQuery) -> StreamingQuery:
-    """Wait for an ``availableNow`` query to finish; re-raise its failure."""
-    query.awaitTermination()
+    """Wait for an ``availableNow`` query to finish; raise ``StreamFailed`` if it failed."""
+    try:
+        query.awaitTermination()
+    except Exception as exc:
+        raise StreamFailed(str(exc)) from exc
     if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))
+        raise StreamFailed(str(query.exception()))
     return query
