@@ -37,7 +37,7 @@ def unquote(field: Column) -> Column:
     quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
     inner = F.regexp_replace(F.substring(field, 2, 2147483647), r'"$', "")
     text = F.when(quoted, F.regexp_replace(inner, '""', '"')).otherwise(field)
-    return F.when(field != "", text)
+    return F.when(text != "", text)
 
 
 def quotes_balanced(line: Column) -> Column:
