@@ -46,11 +46,8 @@ def parse_id(col, tokens: Sequence[str] = NA_TOKENS) -> tuple[Column, Column]:
     """(id int, status) from id text; a fraction is truncated toward zero."""
     c = _c(col)
     t = F.regexp_replace(c, r"^\s+|\s+$", "")
-    well_formed = t.rlike(_DECIMAL_TEXT)
-    whole = F.regexp_extract(t, r"^([+-]?[0-9]+)", 1)
-    # Leading zeros never change the value; more than 10 digits cannot fit.
-    digits = F.regexp_replace(F.regexp_replace(whole, r"^[+-]", ""), r"^0+", "")
-    value = F.when(well_formed & (F.length(digits) <= 10), whole.try_cast("bigint")).try_cast("int")
+    # The whole part of a well-formed decimal, cast exactly; out of range is NULL.
+    value = F.when(t.rlike(_DECIMAL_TEXT), F.substring_index(t, ".", 1).try_cast("int"))
     status = (
         F.when(is_missing(c, tokens), F.lit(MISSING))
         .when(value.isNull(), F.lit(INVALID))
@@ -98,31 +95,30 @@ def format_event_time(col) -> Column:
 def round_cents(dec: Column) -> tuple[Column, Column]:
     """(decimal(10,2), in_range) from an exact decimal, rounded half away from zero."""
     r = F.round(dec, 2)
-    in_range = F.abs(r) <= F.lit(AMOUNT_LIMIT).cast("decimal(12,2)")
+    in_range = F.abs(r) <= F.lit(AMOUNT_LIMIT).cast("decimal(38,2)")
     return F.when(in_range, r.cast("decimal(10,2)")), in_range
 
 
 def parse_amount(col, tokens: Sequence[str] = NA_TOKENS) -> tuple[Column, Column]:
     """(amount decimal(10,2), status) from money text such as ``$-6.55``.
 
-    Every ``$`` is removed; the rest must be a plain signed decimal. Rounding
-    to cents only depends on the third fraction digit, so the text is cut there
-    and rounded exactly in decimal.
+    Every ``$`` is removed; the rest must be a plain signed decimal. It is
+    read exactly as a decimal with 18 fraction digits (rounding at cents
+    only depends on the third fraction digit, so longer fractions are cut,
+    not rounded) and then rounded half away from zero.
     """
     c = _c(col)
-    t = F.regexp_replace(c, r"\$", "")
+    t = F.replace(c, F.lit("$"), F.lit(""))
     well_formed = t.rlike(_DECIMAL_TEXT)
-    is_nan = F.lower(t).rlike(r"^[+-]?nan$")
-    sign = F.regexp_extract(t, r"^([+-]?)", 1)
-    whole = F.regexp_replace(F.regexp_extract(t, r"^[+-]?([0-9]+)", 1), r"^0+(?=[0-9])", "")
-    frac = F.rpad(F.regexp_extract(t, r"\.([0-9]+)$", 1), 3, "0").substr(1, 3)
-    fits = F.length(whole) <= 9
-    exact = F.when(well_formed & fits, F.concat(sign, whole, F.lit("."), frac).try_cast("decimal(13,3)"))
+    is_nan = F.lower(t).isin("nan", "+nan", "-nan")
+    dot = F.instr(t, ".")
+    cut = F.when((dot > 0) & (F.length(t) - dot > 18), F.substring(t, 1, dot + 18)).otherwise(t)
+    exact = F.when(well_formed, cut.try_cast("decimal(38,18)"))
     amount, in_range = round_cents(exact)
     status = (
         F.when(is_missing(c, tokens) | is_nan, F.lit(MISSING))
         .when(~well_formed, F.lit(INVALID))
-        .when(~fits | ~in_range, F.lit(OVERFLOW))
+        .when(exact.isNull() | ~in_range, F.lit(OVERFLOW))
         .otherwise(F.lit(OK))
     )
     return F.when(status == OK, amount), status
@@ -179,3 +175,75 @@ def fit_text(col, limit: int, tokens: Sequence[str] = NA_TOKENS) -> tuple[Column
     too_long = over & (F.length(F.rtrim(c)) > limit)
     value = F.when(too_long, F.lit(None)).when(over, F.substring(c, 1, limit)).otherwise(c)
     return value, F.coalesce(too_long, F.lit(False))
+
+
+# --- staged forms for wide projections ----------------------------------------
+#
+# The expression forms above repeat shared sub-expressions inside CASE
+# branches, where subexpression elimination does not reach. Used for one
+# column over a few distinct texts that is fine; for the row-level
+# normaliser the same rules are laid out as stages of named columns, each
+# stage reading only the previous stages' columns, so every regular
+# expression runs once per row and Catalyst keeps the stages apart (it does
+# not inline an expensive column referenced more than once).
+
+
+def staged_id(src: str, p: str, tokens: Sequence[str] = NA_TOKENS) -> list[dict]:
+    t, v = f"{p}_t", f"{p}_v"
+    return [
+        {t: F.regexp_replace(F.col(src), r"^\s+|\s+$", ""), f"{p}_miss": is_missing(src, tokens)},
+        {v: F.when(F.col(t).rlike(_DECIMAL_TEXT), F.substring_index(F.col(t), ".", 1).try_cast("int"))},
+        {f"{p}_status": F.when(F.col(f"{p}_miss"), F.lit(MISSING)).when(F.col(v).isNull(), F.lit(INVALID)).otherwise(F.lit(OK))},
+    ]
+
+
+def staged_amount(src: str, p: str, tokens: Sequence[str] = NA_TOKENS) -> list[dict]:
+    t, dot, exact, r = f"{p}_t", f"{p}_dot", f"{p}_exact", f"{p}_r"
+    cut = F.when((F.col(dot) > 0) & (F.length(t) - F.col(dot) > 18), F.substring(F.col(t), 1, F.col(dot) + 18)).otherwise(F.col(t))
+    limit = F.lit(AMOUNT_LIMIT).cast("decimal(38,2)")
+    return [
+        {t: F.replace(F.col(src), F.lit("$"), F.lit("")), f"{p}_miss": is_missing(src, tokens)},
+        {f"{p}_wf": F.col(t).rlike(_DECIMAL_TEXT), f"{p}_nan": F.lower(t).isin("nan", "+nan", "-nan"),
+         dot: F.instr(F.col(t), ".")},
+        {exact: F.when(F.col(f"{p}_wf"), cut.try_cast("decimal(38,18)"))},
+        {r: F.round(F.col(exact), 2)},
+        {f"{p}_status": F.when(F.col(f"{p}_miss") | F.col(f"{p}_nan"), F.lit(MISSING))
+            .when(~F.col(f"{p}_wf"), F.lit(INVALID))
+            .when(F.col(exact).isNull() | (F.abs(F.col(r)) > limit), F.lit(OVERFLOW))
+            .otherwise(F.lit(OK))},
+    ]
+
+
+def staged_date(src: str, p: str, formats: Sequence[str] = DEFAULT_DATE_FORMATS,
+                tokens: Sequence[str] = NA_TOKENS) -> list[dict]:
+    c = F.col(src)
+    iso = F.concat_ws(" ", F.regexp_extract(c, _ISO_TIME, 1), F.regexp_extract(c, _ISO_TIME, 2)).try_cast("timestamp_ntz")
+    parsed = F.coalesce(F.when(F.col(f"{p}_iso"), iso), *[_parse_with_format(c, f) for f in formats],
+                        F.lit(None).cast("timestamp_ntz"))
+    return [
+        {f"{p}_miss": is_missing(src, tokens), f"{p}_iso": c.rlike(_ISO_TIME)},
+        {f"{p}_v": F.when(~F.col(f"{p}_miss"), parsed)},
+    ]
+
+
+def staged_text(src: str, p: str, limit: int, tokens: Sequence[str] = NA_TOKENS) -> list[dict]:
+    v = f"{p}_v0"
+    return [
+        {v: na_to_null(src, tokens)},
+        {f"{p}_len": F.length(v), f"{p}_rlen": F.length(F.rtrim(F.col(v)))},
+        {f"{p}_over": F.coalesce((F.col(f"{p}_len") > limit) & (F.col(f"{p}_rlen") > limit), F.lit(False)),
+         f"{p}_v": F.when(F.col(f"{p}_len") > limit, F.when(F.col(f"{p}_rlen") <= limit, F.substring(F.col(v), 1, limit)))
+            .otherwise(F.col(v))},
+    ]
+
+
+def apply_stages(df, stage_lists: list[list[dict]]):
+    """Apply several fields' stages level by level (one projection per level)."""
+    depth = max(len(s) for s in stage_lists)
+    for i in range(depth):
+        cols = {}
+        for stages in stage_lists:
+            if i < len(stages):
+                cols.update(stages[i])
+        df = df.withColumns(cols)
+    return df

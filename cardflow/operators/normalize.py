@@ -46,39 +46,38 @@ def normalise_records(
     """Typed fields plus ``violations`` (sorted codes; empty when storable).
 
     ``df`` holds the ten record fields as text; ``keep`` columns pass through
-    in front.
+    in front. The parsers run as staged projections (see
+    ``cardflow.functions.parsing``), so each regular expression is evaluated
+    once per row.
     """
-    id_value, id_status = P.parse_id("id", tokens)
-    date_missing = P.is_missing("date", tokens)
-    date_value = F.when(~date_missing, P.parse_event_time("date", date_formats))
-    amount_value, amount_status = P.parse_amount("amount", tokens)
+    stages = [
+        P.staged_id("id", "_id", tokens),
+        P.staged_date("date", "_dt", date_formats, tokens),
+        P.staged_amount("amount", "_am", tokens),
+    ] + [P.staged_text(col, f"_{col}", limit, tokens) for col, limit in TEXT_LIMITS.items()]
+    staged = P.apply_stages(df.select(*keep, *RECORD_FIELDS), stages)
 
     flags: list[tuple[Column, str]] = [
-        (id_status == P.MISSING, ID_MISSING),
-        (id_status == P.INVALID, ID_INVALID),
-        (date_missing, DATE_MISSING),
-        (~date_missing & date_value.isNull(), DATE_INVALID),
-        (amount_status == P.INVALID, AMOUNT_INVALID),
-        (amount_status == P.OVERFLOW, AMOUNT_RANGE),
-    ]
-    texts = {}
-    for col, limit in TEXT_LIMITS.items():
-        value, over = P.fit_text(col, limit, tokens)
-        texts[col] = value
-        flags.append((over, too_long(col)))
+        (F.col("_id_status") == P.MISSING, ID_MISSING),
+        (F.col("_id_status") == P.INVALID, ID_INVALID),
+        (F.col("_dt_miss"), DATE_MISSING),
+        (~F.col("_dt_miss") & F.col("_dt_v").isNull(), DATE_INVALID),
+        (F.col("_am_status") == P.INVALID, AMOUNT_INVALID),
+        (F.col("_am_status") == P.OVERFLOW, AMOUNT_RANGE),
+    ] + [(F.col(f"_{col}_over"), too_long(col)) for col in TEXT_LIMITS]
 
-    return df.select(
+    return staged.select(
         *[F.col(k) for k in keep],
-        id_value.alias("id"),
-        date_value.alias("date"),
-        texts["client_id"].alias("client_id"),
-        texts["card_id"].alias("card_id"),
-        amount_value.alias("amount"),
+        F.when(F.col("_id_status") == P.OK, F.col("_id_v")).alias("id"),
+        F.col("_dt_v").alias("date"),
+        F.col("_client_id_v").alias("client_id"),
+        F.col("_card_id_v").alias("card_id"),
+        F.when(F.col("_am_status") == P.OK, F.col("_am_r").cast("decimal(10,2)")).alias("amount"),
         P.parse_use_chip("use_chip", true_values, tokens).alias("use_chip"),
-        texts["merchant_id"].alias("merchant_id"),
-        texts["merchant_city"].alias("merchant_city"),
-        texts["merchant_state"].alias("merchant_state"),
-        texts["zip"].alias("zip"),
+        F.col("_merchant_id_v").alias("merchant_id"),
+        F.col("_merchant_city_v").alias("merchant_city"),
+        F.col("_merchant_state_v").alias("merchant_state"),
+        F.col("_zip_v").alias("zip"),
         sorted_codes(flags).alias("violations"),
     )
 

@@ -24,8 +24,21 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Redistribute a scan that yields fewer partitions than the cluster has cores.
+
+    A large table is read as thousands of file splits and passes through
+    unchanged. A small one stored as a single row group would otherwise be
+    parsed by one task while the rest of the cluster idles.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(folder, name))
+    return spread(spark.read.parquet(table_path(folder, name)))
 
 
 def stored(spark: SparkSession, folder: str) -> DataFrame:
