@@ -28,6 +28,9 @@ from cardflow.streaming.ingest import BatchLog, StreamFailed, TopicIngest, run_t
 # job bounds its batches.
 MAX_BATCH_MESSAGES = 1000
 
+# Micro-batches the restart and error-policy runs cut the topic into.
+RESTART_DEMO_BATCHES = 4
+
 # Offsets per block when scanning a topic partition in order.
 OFFSET_BLOCK = 1_000_000
 
@@ -60,8 +63,16 @@ class IngestRun:
             spark, self.table, self.rejects, self.log, earlier=S.stored(spark, folder), now=now, on_error=on_error
         )
 
-    def stage_topic(self, messages_per_file: int | None = None) -> None:
-        write_topic(S.messages(self.spark, self.folder), self.topic_dir, messages_per_file)
+    def stage_topic(self, messages_per_file: int | None = None, files: int | None = None) -> None:
+        """Place the topic in the offline topic folder, cut into segment files.
+
+        ``messages_per_file`` bounds each segment; ``files`` asks for about that
+        many segments instead.
+        """
+        topic = S.messages(self.spark, self.folder)
+        if files:
+            messages_per_file = max(1, -(-topic.count() // files))
+        write_topic(topic, self.topic_dir, messages_per_file)
 
     def run(self, max_files_per_trigger: int | None = None, ingest: TopicIngest | None = None) -> None:
         source = read_topic_stream(self.spark, self.topic_dir, max_files_per_trigger)
@@ -95,12 +106,13 @@ class _Interrupt(RuntimeError):
 def stream_restart_recovery(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest, die midway through writing a batch, restart twice; all rows stored.
 
-    The first run is interrupted after the table write of its third batch and
+    The topic is cut into four micro-batches. The first run is interrupted
+    after the table write of its third batch and
     before that batch's rejects and log; the restart on the same checkpoint
     replays it, and a further restart finds nothing new.
     """
     run = IngestRun(spark, folder, "stream_restart_recovery")
-    run.stage_topic(MAX_BATCH_MESSAGES)
+    run.stage_topic(files=RESTART_DEMO_BATCHES)
 
     def die_mid_batch(step: str, batch_id: int) -> None:
         if step == "after_table_write" and batch_id == 2:
@@ -128,7 +140,7 @@ def stream_batch_error_policy(spark: SparkSession, folder: str) -> DataFrame:
     out = []
     for policy in ("raise", "skip"):
         run = IngestRun(spark, folder, f"stream_batch_error_policy_{policy}", on_error=policy)
-        run.stage_topic(MAX_BATCH_MESSAGES)
+        run.stage_topic(files=RESTART_DEMO_BATCHES)
         failed = {"done": False}
 
         def sink_fails_once(step: str, batch_id: int) -> None:

@@ -37,8 +37,9 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores)
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spread(spark.read.parquet(table_path(folder, name)))
+def read_table(spark: SparkSession, folder: str, name: str, spread_rows: bool = True) -> DataFrame:
+    df = spark.read.parquet(table_path(folder, name))
+    return spread(df) if spread_rows else df
 
 
 def stored(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,6 +47,11 @@ def stored(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, STORED)
 
 
+def stored_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Only the ``id`` column of the stored table, scanned as stored (for id probes)."""
+    return read_table(spark, folder, STORED, spread_rows=False).select("id")
+
+
 def csv_rows(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, CSV_ROWS)
 
