@@ -62,24 +62,24 @@ def parse_use_chip(spark: SparkSession, folder: str) -> DataFrame:
     return texts.select("raw", P.parse_use_chip("raw").alias("flag"), "rows")
 
 
-def _judged(spark: SparkSession, folder: str) -> DataFrame:
+def _decided(spark: SparkSession, folder: str) -> DataFrame:
     rows = S.csv_rows(spark, folder).select(*L.ARRIVAL, *RECORD_FIELDS)
-    return L.judge_records(rows, S.stored(spark, folder))
+    return L.decide_records(rows, S.stored(spark, folder))
 
 
 def validation_report(spark: SparkSession, folder: str) -> DataFrame:
     """Dry run: every CSV export row the load would reject, with all reasons."""
-    return L.validation_report(_judged(spark, folder))
+    return L.validation_report(_decided(spark, folder))
 
 
 def enforce_unique_id(spark: SparkSession, folder: str) -> DataFrame:
     """Which rule-abiding rows would be stored when ids repeat."""
-    return L.unique_id_decisions(_judged(spark, folder))
+    return L.unique_id_decisions(_decided(spark, folder))
 
 
 def ingest_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Per export file: input = stored + rejected, with duplicates and date span."""
-    return L.reconcile_by_file(_judged(spark, folder))
+    return L.reconcile_by_file(_decided(spark, folder))
 
 
 def run_backfill(spark: SparkSession, folder: str, now: dt.datetime = S.DEFAULT_NOW, run_dir: str | None = None):

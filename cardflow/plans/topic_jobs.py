@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cardflow.functions.messages import decode_messages as decode
 from cardflow.functions.timefn import calendar_fields as calendar, epoch_seconds
-from cardflow.operators.message_rules import judge_messages
+from cardflow.operators.message_rules import decide_messages
 from cardflow.operators.sequences import prior_max
 from cardflow.schema import DUPLICATE_ID, TABLE_COLUMNS
 from cardflow.session import new_run_dir
@@ -164,16 +164,16 @@ def stream_batch_error_policy(spark: SparkSession, folder: str) -> DataFrame:
     return out[0].unionByName(out[1])
 
 
-def _judged(spark: SparkSession, folder: str) -> DataFrame:
+def _decided(spark: SparkSession, folder: str) -> DataFrame:
     """The ingest's decisions with the whole topic as one micro-batch (nothing written)."""
     d = decode(S.messages(spark, folder), keep=("partition", "offset", "value"))
     d = d.withColumn("message_id", F.col("id"))
-    return judge_messages(d, S.stored(spark, folder), keep=("partition", "offset", "message_id"))
+    return decide_messages(d, S.stored(spark, folder), keep=("partition", "offset", "message_id"))
 
 
 def topic_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Per topic partition: every message either stored or rejected."""
-    j = _judged(spark, folder)
+    j = _decided(spark, folder)
     only_dup = F.col("violations") == F.array(F.lit(DUPLICATE_ID))
     return j.groupBy("partition").agg(
         F.count(F.lit(1)).alias("messages"),
@@ -187,7 +187,7 @@ def topic_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 def message_reject_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected messages counted under each of their reasons."""
-    j = _judged(spark, folder).where(~F.col("kept"))
+    j = _decided(spark, folder).where(~F.col("kept"))
     e = j.select("message_id", F.explode("violations").alias("reason"))
     return e.groupBy("reason").agg(
         F.count(F.lit(1)).alias("messages"),

@@ -2,7 +2,7 @@
 
 ``readStream`` (Kafka or the offline topic) -> ``foreachBatch``. Each
 micro-batch is decided as a whole: messages are decoded and checked against
-the table's rules, and ids are judged against the stored table and earlier
+the table's rules, and ids are decided against the stored table and earlier
 messages, first arrival by (partition, offset) winning. Kept rows are
 appended to the time-partitioned table and everything else is quarantined
 with payload, partition, offset and codes; a per-batch log records what was
@@ -36,7 +36,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cardflow.functions.messages import decode_messages
 from cardflow.operators.constraints import BROADCAST_ID_LIMIT
-from cardflow.operators.message_rules import ARRIVAL, judge_messages
+from cardflow.operators.message_rules import ARRIVAL, decide_messages
 from cardflow.operators.normalize import enrich
 from cardflow.sinks.table import LOAD_ID, RejectsTable, TransactionTable, has_data
 
@@ -123,19 +123,19 @@ class TopicIngest:
         now = self.now or dt.datetime.now(dt.timezone.utc)
         decoded = decode_messages(batch.select("partition", "offset", "value"), keep=("partition", "offset", "value"))
         decoded = decoded.persist(StorageLevel.MEMORY_AND_DISK)
-        judged = None
+        decided = None
         try:
             sizes = decoded.agg(F.count(F.lit(1)).alias("n"), F.count("id").alias("ids")).first()
             taken = probe_taken_ids(decoded, self._taken(load_id), sizes["ids"])
-            judged = judge_messages(decoded, taken, keep=("partition", "offset", "value"))
-            judged = judged.persist(StorageLevel.MEMORY_AND_DISK)
-            outcome = judged.agg(F.count(F.when(F.col("kept"), 1)).alias("stored"), F.count(F.lit(1)).alias("n")).first()
-            new_rows = enrich(judged.where("kept"), now)
+            decided = decide_messages(decoded, taken, keep=("partition", "offset", "value"))
+            decided = decided.persist(StorageLevel.MEMORY_AND_DISK)
+            outcome = decided.agg(F.count(F.when(F.col("kept"), 1)).alias("stored"), F.count(F.lit(1)).alias("n")).first()
+            new_rows = enrich(decided.where("kept"), now)
             own = self.table.rows_of_load(load_id).select("id")
             self.table.append(new_rows.join(own, "id", "left_anti"), load_id)
             if self.sink_hook:
                 self.sink_hook("after_table_write", batch_id)
-            rejected = judged.where(~F.col("kept")).select(
+            rejected = decided.where(~F.col("kept")).select(
                 "partition", "offset", F.col("value").alias("payload"), "violations",
                 F.lit(now).cast("timestamp").alias("rejected_at"),
             )
@@ -144,8 +144,8 @@ class TopicIngest:
                 sink.append(self.table.rows_of_load(load_id))
             self.log.record(batch_id, load_id, sizes["n"], outcome["stored"], outcome["n"] - outcome["stored"])
         finally:
-            if judged is not None:
-                judged.unpersist()
+            if decided is not None:
+                decided.unpersist()
             decoded.unpersist()
 
     def start(

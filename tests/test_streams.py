@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cardflow.functions.messages import decode_messages
 from cardflow.functions.timefn import hour_start
-from cardflow.operators.message_rules import judge_messages
+from cardflow.operators.message_rules import decide_messages
 from cardflow.plans import stream_jobs, topic_jobs
 from cardflow.schema import TABLE_COLUMNS
 from cardflow.sources import tables as S
@@ -29,7 +29,7 @@ def stored_rows(spark, odd):
 
 def test_ingest_equals_one_batch_decision(spark, odd, ingested):
     d = decode_messages(S.messages(spark, odd), keep=("partition", "offset", "value"))
-    kept = judge_messages(d, S.stored(spark, odd)).where("kept").select("id")
+    kept = decide_messages(d, S.stored(spark, odd)).where("kept").select("id")
     assert same(ingested.select("id"), kept)
     assert ingested.select("id").distinct().count() == ingested.count()
 
