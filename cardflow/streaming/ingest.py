@@ -75,6 +75,20 @@ class BatchLog:
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.root)
 
+    def begin_attempt(self, load_id: str) -> bool:
+        """Mark that a batch is being written; True if an earlier attempt began it.
+
+        Only a batch that began before can have left rows behind, so only then
+        must the writer look for its own earlier output.
+        """
+        jvm = self.spark.sparkContext._jvm
+        marker = jvm.org.apache.hadoop.fs.Path(f"{self.root}/_attempts/{load_id}")
+        fs = marker.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if fs.exists(marker):
+            return True
+        fs.create(marker, False).close()
+        return False
+
 
 @dataclass
 class TopicIngest:
@@ -131,8 +145,10 @@ class TopicIngest:
             decided = decided.persist(StorageLevel.MEMORY_AND_DISK)
             outcome = decided.agg(F.count(F.when(F.col("kept"), 1)).alias("stored"), F.count(F.lit(1)).alias("n")).first()
             new_rows = enrich(decided.where("kept"), now)
-            own = self.table.rows_of_load(load_id).select("id")
-            self.table.append(new_rows.join(own, "id", "left_anti"), load_id)
+            if self.log.begin_attempt(load_id):
+                own = self.table.rows_of_load(load_id).select("id")
+                new_rows = new_rows.join(own, "id", "left_anti")
+            self.table.append(new_rows, load_id)
             if self.sink_hook:
                 self.sink_hook("after_table_write", batch_id)
             rejected = decided.where(~F.col("kept")).select(
