@@ -26,6 +26,14 @@ from cardflow.sinks.versions import current_version
 
 LOAD_ID = "load_id"
 CHUNK = "chunk_start"
+ID_BLOCK = "id_block"
+
+# Ids per block of the id index; transaction ids mostly grow with time, so a
+# micro-batch's ids fall into a few blocks.
+ID_BLOCK_SIZE = 1 << 20
+
+# Most id blocks a probe turns into a partition filter.
+MAX_PRUNED_BLOCKS = 10_000
 
 STORED_FILE_SCHEMA = T.StructType(
     list(TABLE_SCHEMA.fields)
@@ -97,10 +105,51 @@ class TransactionTable:
     def rows_of_load(self, load_id: str) -> DataFrame:
         return self.read_files().where(F.col(LOAD_ID) == load_id).select(*TABLE_COLUMNS)
 
-    def append(self, rows: DataFrame, load_id: str) -> None:
-        """Append table rows (14 columns) written by ``load_id``."""
+    @property
+    def id_index(self) -> str:
+        """Folder of the id index: (id, load_id) partitioned by id block, sorted by id."""
+        return f"{self.root}/_ids"
+
+    def ids_near(self, candidates: DataFrame, max_blocks: int = MAX_PRUNED_BLOCKS) -> DataFrame:
+        """Stored (id, load_id) in the id blocks of ``candidates`` (a DataFrame with ``id``).
+
+        A micro-batch's ids fall in few blocks: up to ``max_blocks`` of them
+        become a partition filter, so only those folders of the index are
+        listed and read. Beyond that the whole index is joined on the block.
+        """
+        if not has_data(self.spark, self.id_index):
+            return self.spark.createDataFrame([], f"id int, {LOAD_ID} string")
+        blocks = candidates.select(F.floor(F.col("id") / ID_BLOCK_SIZE).alias(ID_BLOCK)).distinct()
+        index = self.spark.read.parquet(self.id_index)
+        few = blocks.limit(max_blocks + 1).collect()
+        if len(few) <= max_blocks:
+            return index.where(F.col(ID_BLOCK).isin([r[0] for r in few])).select("id", LOAD_ID)
+        return index.join(blocks, ID_BLOCK, "left_semi").select("id", LOAD_ID)
+
+    def append(self, rows: DataFrame, load_id: str, resumed: bool = False) -> None:
+        """Append table rows (14 columns) written by ``load_id``, then their ids to the index.
+
+        The index is written after the rows. If a crash falls in between, the
+        load's retry (``resumed``) rebuilds the load's index entries from the
+        rows it finds, skipping entries already indexed.
+        """
         out = rows.select(*TABLE_COLUMNS).withColumn(LOAD_ID, F.lit(load_id))
         clustered(out, self.width_days).write.mode("append").partitionBy(CHUNK).parquet(self.live())
+        if resumed:
+            entries = self.rows_of_load(load_id).select("id", F.lit(load_id).alias(LOAD_ID))
+            if has_data(self.spark, self.id_index):
+                indexed = self.spark.read.parquet(self.id_index).where(F.col(LOAD_ID) == load_id).select("id")
+                entries = entries.join(indexed, "id", "left_anti")
+        else:
+            entries = out.select("id", LOAD_ID)
+        (
+            entries.withColumn(ID_BLOCK, F.floor(F.col("id") / ID_BLOCK_SIZE))
+            .repartition(ID_BLOCK)
+            .sortWithinPartitions("id")
+            .write.mode("append")
+            .partitionBy(ID_BLOCK)
+            .parquet(self.id_index)
+        )
 
 
 @dataclass

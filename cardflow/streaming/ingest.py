@@ -116,8 +116,13 @@ class TopicIngest:
     def load_id(self, batch_id: int) -> str:
         return f"{self.stream_id}-{batch_id}"
 
-    def _taken(self, load_id: str) -> DataFrame:
-        taken = self.table.read_files().where(F.col(LOAD_ID) != load_id).select("id")
+    def _taken(self, load_id: str, candidates: DataFrame) -> DataFrame:
+        """Ids already stored that could collide with ``candidates``.
+
+        The table's ids come from its id index, pruned to the candidates' id
+        blocks; rows this same batch wrote in an earlier attempt are its own.
+        """
+        taken = self.table.ids_near(candidates).where(F.col(LOAD_ID) != load_id).select("id")
         if self.earlier is not None:
             taken = taken.unionByName(self.earlier.select("id"))
         return taken
@@ -140,15 +145,16 @@ class TopicIngest:
         decided = None
         try:
             sizes = decoded.agg(F.count(F.lit(1)).alias("n"), F.count("id").alias("ids")).first()
-            taken = probe_taken_ids(decoded, self._taken(load_id), sizes["ids"])
+            taken = probe_taken_ids(decoded, self._taken(load_id, decoded.where("id is not null")), sizes["ids"])
             decided = decide_messages(decoded, taken, keep=("partition", "offset", "value"))
             decided = decided.persist(StorageLevel.MEMORY_AND_DISK)
             outcome = decided.agg(F.count(F.when(F.col("kept"), 1)).alias("stored"), F.count(F.lit(1)).alias("n")).first()
             new_rows = enrich(decided.where("kept"), now)
-            if self.log.begin_attempt(load_id):
+            resumed = self.log.begin_attempt(load_id)
+            if resumed:
                 own = self.table.rows_of_load(load_id).select("id")
                 new_rows = new_rows.join(own, "id", "left_anti")
-            self.table.append(new_rows, load_id)
+            self.table.append(new_rows, load_id, resumed=resumed)
             if self.sink_hook:
                 self.sink_hook("after_table_write", batch_id)
             rejected = decided.where(~F.col("kept")).select(
