@@ -126,21 +126,52 @@ def csv_header_check(spark: SparkSession, folder: str) -> DataFrame:
     return header_report(S.csv_lines(spark, folder))
 
 
-def run_file_ingest(spark: SparkSession, folder: str, now: dt.datetime = S.DEFAULT_NOW, run_dir: str | None = None):
-    """Load the drop files' records into a fresh table; returns (result, table, rejects, line_rejects)."""
+def load_lines(lines: DataFrame, table: TransactionTable, rejects: RejectsTable, line_rejects: RejectsTable,
+               now: dt.datetime, earlier: DataFrame | None = None, on_invalid: str = "quarantine",
+               date_formats=DEFAULT_DATE_FORMATS, true_values=None) -> L.LoadResult:
+    """Load CSV lines (``src_file``, ``line_no``, ``line``), each file with its own header.
+
+    Malformed lines and files missing a required column are quarantined in
+    ``line_rejects`` with their text; the records go through the CSV load.
+    """
     from cardflow.operators.csv_text import lines_to_records
 
-    run_dir = run_dir or new_run_dir(spark, "csv_file_ingest")
-    table = TransactionTable(spark, f"{run_dir}/transactions")
-    rejects = RejectsTable(spark, f"{run_dir}/rejects")
-    line_rejects = RejectsTable(spark, f"{run_dir}/line_rejects")
-    recs = lines_to_records(S.csv_lines(spark, folder))
+    recs = lines_to_records(lines)
     bad = recs.where(F.col("problem").isNotNull()).select(
         *DROP_ORDER, "line", F.array("problem").alias("violations"), F.lit(now).cast("timestamp").alias("rejected_at")
     )
-    line_rejects.append(bad, "lines")
+    if on_invalid == "fail" and bad.limit(1).count():
+        raise L.InvalidRowsError("malformed lines or files without the required columns; nothing was written")
     good = recs.where(F.col("problem").isNull()).select(*DROP_ORDER, *RECORD_FIELDS)
-    result = L.load_records(good, table, rejects, now, earlier=S.stored(spark, folder), order=DROP_ORDER)
+    result = L.load_records(good, table, rejects, now, earlier=earlier, order=DROP_ORDER, on_invalid=on_invalid,
+                            date_formats=date_formats, true_values=true_values)
+    line_rejects.append(bad, result.load_id)
+    return result
+
+
+def load_csv_files(spark: SparkSession, path: str, table_root: str, now: dt.datetime | None = None,
+                   earlier: DataFrame | None = None, on_invalid: str = "quarantine") -> L.LoadResult:
+    """Load the CSV files under ``path`` into the table at ``table_root``.
+
+    Rejected records go to ``<table_root>_rejects`` and unusable lines to
+    ``<table_root>_line_rejects``.
+    """
+    from cardflow.sources.csv_files import read_csv_lines
+
+    now = now or dt.datetime.now(dt.timezone.utc)
+    table = TransactionTable(spark, table_root)
+    rejects = RejectsTable(spark, f"{table_root}_rejects")
+    line_rejects = RejectsTable(spark, f"{table_root}_line_rejects")
+    return load_lines(read_csv_lines(spark, path), table, rejects, line_rejects, now, earlier, on_invalid)
+
+
+def run_file_ingest(spark: SparkSession, folder: str, now: dt.datetime = S.DEFAULT_NOW, run_dir: str | None = None):
+    """Load the drop files' records into a fresh table; returns (result, table, rejects, line_rejects)."""
+    run_dir = run_dir or new_run_dir(spark, "csv_file_ingest")
+    table = TransactionTable(spark, f"{run_dir}/transactions")
+    rejects = RejectsTable(spark, f"{run_dir}/rejects")
+    line_rejects = RejectsTable(spark, f"{run_dir}/line_rejects")
+    result = load_lines(S.csv_lines(spark, folder), table, rejects, line_rejects, now, earlier=S.stored(spark, folder))
     return result, table, rejects, line_rejects
 
 

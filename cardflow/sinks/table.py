@@ -102,6 +102,15 @@ class TransactionTable:
         """The 14 table columns plus ``chunk_start``."""
         return self.read_files().select(*TABLE_COLUMNS, CHUNK)
 
+    def register(self, name: str) -> None:
+        """Register the live version in the session catalog as table ``name`` (partitioned by chunk)."""
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in STORED_FILE_SCHEMA.fields)
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet PARTITIONED BY ({CHUNK}) "
+            f"LOCATION '{self.live()}'"
+        )
+        self.spark.sql(f"MSCK REPAIR TABLE {name}")
+
     def rows_of_load(self, load_id: str) -> DataFrame:
         return self.read_files().where(F.col(LOAD_ID) == load_id).select(*TABLE_COLUMNS)
 
