@@ -225,3 +225,11 @@ BY_QUERY = {
     "client_latest_transactions": CLIENT_LATEST_TRANSACTIONS,
     "parse_use_chip": PARSE_USE_CHIP,
 }
+
+MESSAGE_REPEATED_PAYLOADS = """
+SELECT m."partition", count(*) FILTER (WHERE m."offset" > f.first_offset) AS duplicate_payloads
+FROM txn_messages m
+LEFT JOIN (SELECT value, min("offset") AS first_offset FROM txn_messages WHERE value IS NOT NULL GROUP BY 1) f
+  ON m.value = f.value
+GROUP BY 1
+"""

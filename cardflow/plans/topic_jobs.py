@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardflow.functions.messages import decode_messages as decode
@@ -195,26 +195,43 @@ def message_reject_summary(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def repeated_payloads_per_partition(topic: DataFrame) -> DataFrame:
+    """Per partition, messages whose exact payload bytes appeared at a lower offset.
+
+    Offsets are unique within a partition, so per (payload, partition) one
+    message sits at that group's lowest offset; across partitions only the
+    group holding the payload's lowest offset keeps that message as a first
+    sighting. One partial aggregation per (payload, partition) and a window
+    over at most one row per topic partition per payload: no message is
+    joined back, so a payload repeated millions of times costs one row per
+    task.
+    """
+    groups = topic.where(F.col("value").isNotNull()).groupBy("value", "partition").agg(
+        F.min("offset").alias("_m"), F.count(F.lit(1)).alias("_n")
+    )
+    first = F.min("_m").over(Window.partitionBy("value"))
+    groups = groups.withColumn("_dups", F.col("_n") - F.when(F.col("_m") == first, 1).otherwise(0))
+    return groups.groupBy("partition").agg(F.sum("_dups").cast("long").alias("duplicate_payloads"))
+
+
 def message_partition_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per partition: counts, offset span and gaps, bad and repeated payloads, broker times."""
     m = S.messages(spark, folder)
-    d = decode(m, keep=("partition", "offset", "value", "timestamp"))
-    first_seen = m.where(F.col("value").isNotNull()).groupBy("value").agg(F.min("offset").alias("_first"))
-    d = d.join(first_seen, "value", "left")
-    repeated = F.col("_first").isNotNull() & (F.col("offset") > F.col("_first"))
+    d = decode(m, keep=("partition", "offset", "timestamp"))
     agg = d.groupBy("partition").agg(
         F.count(F.lit(1)).alias("messages"),
         F.min("offset").alias("min_offset"),
         F.max("offset").alias("max_offset"),
         F.count(F.when(F.col("corrupt") | F.col("payload_missing"), 1)).alias("bad_payloads"),
-        F.count(F.when(repeated, 1)).alias("duplicate_payloads"),
         F.min("timestamp").alias("first_timestamp"),
         F.max("timestamp").alias("last_timestamp"),
     )
+    agg = agg.join(repeated_payloads_per_partition(m), "partition", "left")
     gaps = F.col("max_offset") - F.col("min_offset") + 1 - F.col("messages")
     return agg.select(
         "partition", "messages", "min_offset", "max_offset", gaps.alias("offset_gaps"),
-        "bad_payloads", "duplicate_payloads", "first_timestamp", "last_timestamp",
+        "bad_payloads", F.coalesce("duplicate_payloads", F.lit(0)).cast("long").alias("duplicate_payloads"),
+        "first_timestamp", "last_timestamp",
     )
 
 

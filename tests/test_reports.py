@@ -18,3 +18,17 @@ def test_matches_reference_sql(spark, request, which, name):
     got = JOBS[name](spark, folder).collect()
     want = duck(folder).execute(BY_QUERY[name]).fetchall()
     assert_same_rows(got, want)
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_partition_summary_matches_reference_sql(spark, request, which):
+    from cardflow.plans import topic_jobs
+    from cardflow.plans.reference_sql import MESSAGE_PARTITION_COUNTS, MESSAGE_REPEATED_PAYLOADS
+
+    folder = request.getfixturevalue(which)
+    got = topic_jobs.message_partition_summary(spark, folder)
+    con = duck(folder)
+    assert_same_rows(got.select("partition", "messages", "min_offset", "max_offset", "offset_gaps").collect(),
+                     con.execute(MESSAGE_PARTITION_COUNTS).fetchall())
+    assert_same_rows(got.select("partition", "duplicate_payloads").collect(),
+                     con.execute(MESSAGE_REPEATED_PAYLOADS).fetchall())
