@@ -18,7 +18,11 @@ def spark():
         app_name="cardflow-tests",
         shuffle_partitions=8,
         checkpoint_dir=tempfile.mkdtemp(prefix="cardflow-tests-"),
-        extra_conf={"spark.sql.session.timeZone": "America/New_York"},
+        extra_conf={
+            "spark.sql.session.timeZone": "America/New_York",
+            "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="cardflow-warehouse-"),
+            "spark.driver.extraJavaOptions": "-Dderby.stream.error.file=/dev/null",
+        },
     )
     s.sparkContext.setLogLevel("ERROR")
     yield s
