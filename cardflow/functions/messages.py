@@ -60,7 +60,12 @@ def decode_payload(value: Column, date_formats: Sequence[str] = DEFAULT_DATE_FOR
     date_text = parsed["date"]
     date_value = parse_event_time(date_text, date_formats)
     bad_date = date_text.isNotNull() & date_value.isNull()
-    corrupt = ~missing & (~valid_utf8 | parsed[_CORRUPT].isNotNull() | parsed.isNull() | F.coalesce(bad_date, F.lit(False)))
+    # Spark's JSON reader accepts "NaN" and "Infinity" in quotes for a double;
+    # on the wire a quoted amount is the wrong type.
+    quoted_amount = F.coalesce(text.rlike(r'"amount"\s*:\s*"'), F.lit(False))
+    corrupt = ~missing & (
+        ~valid_utf8 | parsed[_CORRUPT].isNotNull() | parsed.isNull() | F.coalesce(bad_date, F.lit(False)) | quoted_amount
+    )
 
     def field(name: str, expr: Column) -> Column:
         return F.when(usable, expr).alias(name)
@@ -73,6 +78,8 @@ def decode_payload(value: Column, date_formats: Sequence[str] = DEFAULT_DATE_FOR
         raw = parsed[name]
         if name in TEXT_FIELDS:
             raw = F.when(raw != F.lit(WIRE_MISSING_TEXT), raw)
+        if name == "amount":
+            raw = F.when(~quoted_amount, raw)
         cols.append(field(name, raw))
     return cols + [
         F.coalesce(corrupt, F.lit(False)).alias("corrupt"),

@@ -23,6 +23,8 @@ PAYLOADS = [
     ('{"id": 9, "merchant_city": "NaN", "merchant_state": "banana"}',
      dict(merchant_city="NaN", merchant_state="banana", corrupt=False)),
     ('{"id": 10, "merchant_city": "Sønderlund"}', dict(merchant_city="Sønderlund", corrupt=False)),
+    ('{"id": 12, "amount": "NaN"}', dict(id=12, amount=None, corrupt=True)),
+    ('{"id": 13, "amount": "1.5"}', dict(id=13, amount=None, corrupt=True)),
 ]
 
 
