@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardflow.session import new_run_dir
@@ -16,6 +18,11 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
+def fold(doc_id: str = "doc_id") -> Column:
+    """One of five parts of the documents, by a checksum of the id."""
+    return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit("")).cast("binary")) % 5
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared folder, removed when the application ends."""
     path = new_run_dir(spark, f"llm/{job}")
@@ -33,6 +40,24 @@ def saved(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def write_array(folder: str, array: np.ndarray) -> str:
+    """Write a task's array to the shared folder. Its name is new: only what the task returns at its success counts."""
+    system, path = fs.FileSystem.from_uri(folder if "://" in folder else f"file://{folder}")
+    name = uuid.uuid4().hex
+    with system.open_output_stream(f"{path}/{name}") as out:
+        out.write(pa.py_buffer(array.view(np.uint8)))
+    return name
+
+
+def mapped_array(folder: str, name: str, kind: np.dtype) -> np.ndarray:
+    """An array of the shared folder, memory-mapped if the folder is mounted and read otherwise."""
+    system, path = fs.FileSystem.from_uri(folder if "://" in folder else f"file://{folder}")
+    if isinstance(system, fs.LocalFileSystem):
+        return np.memmap(f"{path}/{name}", kind, "r") if system.get_file_info(f"{path}/{name}").size else np.zeros(0, kind)
+    with system.open_input_file(f"{path}/{name}") as file:
+        return np.frombuffer(file.read(), kind)
+
+
 def join_small(left: DataFrame, right: DataFrame, on: str, how: str = "inner", max_rows: int = 1_000_000) -> DataFrame:
     """Join with ``right`` sent to every executor if it has at most ``max_rows`` narrow rows, else shuffled."""
     few = right.limit(max_rows + 1).count() <= max_rows

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardflow.llm.shared import documents
+from cardflow.llm.shared import documents, fold
 from cardflow.llm.words import mix, parts, span_hashes, text_bytes, word_spans
 
 #: The training sample: toxic texts, unlabelled texts, and the most bytes of one.
@@ -153,11 +153,6 @@ def toxicity(model: ToxicityModel, text: Column) -> Column:
     return score(text)
 
 
-def fold(doc_id: str = "doc_id") -> Column:
-    """One of five parts of the documents, by a checksum of the id."""
-    return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit("")).cast("binary")) % 5
-
-
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learned from four fifths of the labelled ones; the last fifth is held out."""
     docs = documents(spark, folder)
