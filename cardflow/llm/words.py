@@ -57,9 +57,9 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, bounds - bounds[0]
 
 
-def word_spans(raw: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end byte of each word, and the number of words before each text."""
-    inside = _INSIDE[raw]
+def word_spans(raw: np.ndarray, bounds: np.ndarray, inside: np.ndarray = _INSIDE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end byte of each word, and the number of words before each text. ``inside`` says which bytes make words."""
+    inside = inside[raw]
     cut = np.zeros(len(raw) + 1, bool)
     cut[bounds] = True
     start, end = inside.copy(), inside.copy()
