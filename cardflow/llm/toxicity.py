@@ -26,6 +26,8 @@ UNLABELLED = 5_000
 TEXT_BYTES = 50_000
 #: Bytes of the beginnings of words.
 PREFIXES = (4, 5, 6)
+#: Bytes of text whose features are held at once in training.
+_PART = 1 << 19
 _PUNCTUATION = np.isin(np.arange(256), list(b".,;:!?\"')("))
 
 
@@ -77,7 +79,7 @@ def _sigmoid(z: np.ndarray) -> np.ndarray:
 def telling(texts: pa.Array, positive: np.ndarray) -> np.ndarray:
     """Sorted hashes of the features that are far more or less common in confirmed texts than chance explains."""
     hashes, first, count = [], [], []
-    for a, b in parts(texts):
+    for a, b in parts(texts, _PART):
         found, rows = features(texts.slice(a, b - a))
         words, column = np.unique(found, return_inverse=True)
         column, rows = _distinct(column, rows, max(1, len(words)))
@@ -96,7 +98,7 @@ def telling(texts: pa.Array, positive: np.ndarray) -> np.ndarray:
 def fit(texts: pa.Array, positive: np.ndarray, unlabelled: np.ndarray, prior: float, rounds: int = 300, rate: float = 0.1, decay: float = 1e-4) -> ToxicityModel:
     """Minimise the non-negative risk of ``texts``, where ``positive`` marks the confirmed toxic ones and ``unlabelled`` a sample of all, which may hold some of them."""
     words = telling(texts, positive)
-    found = [(c, r + a) for a, b in parts(texts) for c, r in [_known(words, *features(texts.slice(a, b - a)))]]
+    found = [(c, r + a) for a, b in parts(texts, _PART) for c, r in [_known(words, *features(texts.slice(a, b - a)))]]
     column, rows = (np.concatenate([x[i] for x in found] + [np.zeros(0, np.int64)]) for i in (0, 1))
     theta = np.zeros(len(words) + 1)
     theta[-1] = np.log(prior / (1 - prior))
