@@ -92,7 +92,7 @@ class KneserNey:
         """Tokens, known tokens and the log10 probability of each text, and that under smoothed word counts alone."""
         self._open()
         out: dict[str, list[np.ndarray]] = {"n_tokens": [], "n_known": [], "base_score": [], "score": []}
-        for a, b in parts(texts):
+        for a, b in parts(texts, 1 << 22):
             words, before, starts = tokens(texts.slice(a, b - a))
             distinct, place = np.unique(np.append(words, BEGIN), return_inverse=True)
             known = self._find(_WORDS, distinct)

@@ -39,7 +39,7 @@ _NO_ID = np.iinfo(np.int64).max
 
 def _texts(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Parts of a batch with their bytes, where texts start, doc ids, and a key that tells rows apart."""
-    for a, b in parts(batch.column("text"), 1 << 22):
+    for a, b in parts(batch.column("text"), 1 << 20):
         some = batch.slice(a, b - a)
         raw, bounds = text_bytes(some.column("text"))
         ids = some.column("doc_id").fill_null(_NO_ID).to_numpy(zero_copy_only=False)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 import zlib
-from array import array
 from functools import cache
 
 import numpy as np
@@ -12,7 +11,7 @@ import pyarrow as pa
 
 from cardflow.llm.words import span_hashes, text_bytes, word_spans
 
-_CACHED_WORDS = 1_000_000
+_CACHED_WORDS = 2_000_000
 _ALNUM = np.isin(np.arange(256), list(b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"))
 
 
@@ -32,7 +31,13 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[int, bytes] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        # Sorted hashes of the words so far, and where the ids of each are in ``flat``.
+        self.hashes = np.zeros(0, np.uint64)
+        self.starts = self.lengths = np.zeros(0, np.int64)
+        self.flat = np.zeros(0, np.uint32)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids (unsigned 32-bit) in a row, and the number of ids before each text (one more for the end)."""
@@ -50,25 +55,33 @@ class WordTokenizer:
         for w in np.unique(np.searchsorted(starts, special, "right") - 1):
             hashes[w] ^= np.uint64(zlib.crc32(raw[starts[w] : ends[w]]) + 1)
         distinct, first, word = np.unique(hashes, return_index=True, return_inverse=True)
-        ids = self._ids(distinct.tolist(), first, raw, starts, ends)
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        flat = np.frombuffer(b"".join(ids), np.uint32)
-        per_word = lengths[word]
+        place = self._places(distinct, first, raw, starts, ends)[word]
+        per_word = self.lengths[place]
         after = np.cumsum(per_word)
-        source = np.repeat((np.cumsum(lengths) - lengths)[word] - (after - per_word), per_word) + np.arange(after[-1])
-        return flat[source], np.concatenate([[0], after])[np.searchsorted(starts, bounds)]
-
-    def _ids(self, hashes: list[int], first: np.ndarray, raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
-        if len(self.known) > _CACHED_WORDS:
-            self.known.clear()
-        ids = list(map(self.known.get, hashes))
-        new = [i for i, x in enumerate(ids) if x is None]
-        for i in range(0, len(new), 4096):
-            some = new[i : i + 4096]
-            words = [raw[starts[w] : ends[w]].tobytes().decode() for w in first[some]]
-            for k, e in zip(some, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
-                self.known[hashes[k]] = ids[k] = array("I", e.ids).tobytes()
-        return ids
+        source = np.repeat(self.starts[place] - (after - per_word), per_word) + np.arange(after[-1])
+        return self.flat[source], np.concatenate([[0], after])[np.searchsorted(starts, bounds)]
+
+    def _places(self, hashes: np.ndarray, first: np.ndarray, raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Where the sorted ``hashes`` are among the known ones, after new words are encoded."""
+        if len(self.hashes) > _CACHED_WORDS:
+            self._forget()
+        place = np.searchsorted(self.hashes, hashes)
+        new = np.ones(len(hashes), bool)
+        inside = place < len(self.hashes)
+        new[inside] = self.hashes[place[inside]] != hashes[inside]
+        ids = []
+        some = first[new]
+        for i in range(0, len(some), 4096):
+            words = [raw[starts[w] : ends[w]].tobytes().decode() for w in some[i : i + 4096]]
+            ids += [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        if ids:
+            lengths = np.fromiter(map(len, ids), np.int64, len(ids))
+            at = place[new]
+            self.hashes = np.insert(self.hashes, at, hashes[new])
+            self.starts = np.insert(self.starts, at, len(self.flat) + np.cumsum(lengths) - lengths)
+            self.lengths = np.insert(self.lengths, at, lengths)
+            self.flat = np.concatenate([self.flat, *ids])
+        return np.searchsorted(self.hashes, hashes)
 
 
 @cache

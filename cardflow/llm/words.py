@@ -117,8 +117,10 @@ def shingles(words: np.ndarray, offsets: np.ndarray, n: int = 5) -> tuple[np.nda
     return mix(out[keep]), np.concatenate([[0], np.cumsum(np.where(lengths >= n, lengths - n + 1, lengths > 0))])
 
 
-def parts(texts: pa.Array, most: int = 1 << 23) -> list[tuple[int, int]]:
+def parts(texts: pa.Array, most: int = 1 << 21) -> list[tuple[int, int]]:
     """Row ranges that cut a batch into parts of about ``most`` bytes of text, or one row."""
+    # Workers live on between batches and stages; what earlier ones no longer use goes back to the system.
+    pa.default_memory_pool().release_unused()
     sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64) + 1)
     out, a = [], 0
     while a < len(sizes):
