@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from cardflow.schema import RECORD_FIELDS
 
-_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# A field after its comma: plain runs and quoted parts, matched without going back.
+_FIELD = r',((?:[^",]++|"[^"]*+")*+)'
 
 MISSING_COLUMNS = "missing_columns"
 MALFORMED_LINE = "malformed_line"
@@ -30,7 +31,7 @@ def strip_cr(col) -> Column:
 
 def split_fields(line: Column) -> Column:
     """Raw field texts of one CSV line (quotes still on)."""
-    return F.regexp_extract_all(line, F.lit(_FIELD), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
 
 
 def unquote(field: Column) -> Column:

@@ -12,6 +12,8 @@ session's shared checkpoint folder every few rounds.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +24,6 @@ def bipartite_components(
     edges: DataFrame,
     left: str,
     right: str,
-    max_rounds: int = 200,
     checkpoint_every: int = 3,
 ) -> DataFrame:
     """(``left``, component) where component is the smallest left id connected to it.
@@ -34,7 +35,7 @@ def bipartite_components(
     ensure_checkpoint_dir(spark)
     e = edges.select(F.col(left).alias("l"), F.col(right).alias("r")).distinct().checkpoint()
     labels = e.select("l").distinct().withColumn("label", F.col("l"))
-    for i in range(max_rounds):
+    for i in itertools.count():
         right_labels = e.join(labels, "l").groupBy("r").agg(F.min("label").alias("rlabel"))
         from_right = e.join(right_labels, "r").groupBy("l").agg(F.min("rlabel").alias("cand"))
         step = labels.join(from_right, "l", "left").select(
@@ -51,6 +52,4 @@ def bipartite_components(
         labels = jumped
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     return labels.select(F.col("l").alias(left), F.col("label").alias("component"))

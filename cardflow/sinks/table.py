@@ -32,9 +32,6 @@ ID_BLOCK = "id_block"
 # micro-batch's ids fall into a few blocks.
 ID_BLOCK_SIZE = 1 << 20
 
-# Most id blocks a probe turns into a partition filter.
-MAX_PRUNED_BLOCKS = 10_000
-
 STORED_FILE_SCHEMA = T.StructType(
     list(TABLE_SCHEMA.fields)
     + [T.StructField(LOAD_ID, T.StringType()), T.StructField(CHUNK, T.DateType())]
@@ -119,21 +116,17 @@ class TransactionTable:
         """Folder of the id index: (id, load_id) partitioned by id block, sorted by id."""
         return f"{self.root}/_ids"
 
-    def ids_near(self, candidates: DataFrame, max_blocks: int = MAX_PRUNED_BLOCKS) -> DataFrame:
+    def ids_near(self, candidates: DataFrame) -> DataFrame:
         """Stored (id, load_id) in the id blocks of ``candidates`` (a DataFrame with ``id``).
 
-        A micro-batch's ids fall in few blocks: up to ``max_blocks`` of them
-        become a partition filter, so only those folders of the index are
-        listed and read. Beyond that the whole index is joined on the block.
+        The blocks become a partition filter, so only their folders of the
+        index are listed and read. 32-bit ids make at most 4096 blocks.
         """
         if not has_data(self.spark, self.id_index):
             return self.spark.createDataFrame([], f"id int, {LOAD_ID} string")
         blocks = candidates.select(F.floor(F.col("id") / ID_BLOCK_SIZE).alias(ID_BLOCK)).distinct()
         index = self.spark.read.parquet(self.id_index)
-        few = blocks.limit(max_blocks + 1).collect()
-        if len(few) <= max_blocks:
-            return index.where(F.col(ID_BLOCK).isin([r[0] for r in few])).select("id", LOAD_ID)
-        return index.join(blocks, ID_BLOCK, "left_semi").select("id", LOAD_ID)
+        return index.where(F.col(ID_BLOCK).isin([r[0] for r in blocks.collect()])).select("id", LOAD_ID)
 
     def append(self, rows: DataFrame, load_id: str, resumed: bool = False) -> None:
         """Append table rows (14 columns) written by ``load_id``, then their ids to the index.

@@ -51,3 +51,14 @@ def test_load_csv_files(spark):
     assert sorted((r.src_file, r.v) for r in lines) == [("b.csv", "malformed_line"), ("c.csv", "missing_columns")]
     TransactionTable(spark, root).register("txn_loaded")
     assert spark.table("txn_loaded").count() == 3
+
+
+def test_fields_split_outside_quotes(spark):
+    from cardflow.operators.csv_text import split_fields
+
+    lines = {
+        ",a,b": ["", "a", "b"], 'x "p,q" y,z': ['x "p,q" y', "z"], '"a ""b"", c",': ['"a ""b"", c"', ""], ",": ["", ""],
+        '1,"' + "long, " * 40_000 + '",2': ["1", '"' + "long, " * 40_000 + '"', "2"],
+    }
+    got = spark.createDataFrame([(k,) for k in lines], "line string").select("line", split_fields(F.col("line")).alias("f")).collect()
+    assert all(r["f"] == lines[r["line"]] for r in got)
