@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from cardflow.llm.words import powers
+from cardflow.llm.words import mix, powers
 
 RUN = 20
 _SEGMENT = 1 << 20
@@ -51,4 +51,5 @@ def anchors(raw: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarra
         found.append(chosen + start)
         hashes.append(h[chosen])
     place, first = np.unique(np.concatenate(found), return_index=True)
-    return place, np.concatenate(hashes)[first]
+    # The smallest of many hashes are small: mix them, so that shards by leading bits are even.
+    return place, mix(np.concatenate(hashes)[first])

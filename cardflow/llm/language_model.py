@@ -208,9 +208,9 @@ def train(docs: DataFrame) -> KneserNey:
             yield pa.RecordBatch.from_arrays([pa.array([number], pa.int32()), pa.array([np.array(totals, np.int64).tobytes()], pa.binary()), pa.array([write_array(folder, merged)])], ["shard", "data", "name"])
 
     pairs = docs.select(F.col("text").cast("string")).mapInArrow(count, "shard int, before binary, word binary, n binary")
-    merged = pairs.repartition("shard").sortWithinPartitions("shard").mapInArrow(merge_pairs, "shard int, data binary, name string")
+    merged = pairs.repartition(1 << bits, "shard").sortWithinPartitions("shard").mapInArrow(merge_pairs, "shard int, data binary, name string")
     # A few numbers and a name for each shard come back.
-    made = merged.repartition("shard").sortWithinPartitions("shard").mapInArrow(merge_words, "shard int, data binary, name string").collect()
+    made = merged.repartition(1 << bits, "shard").sortWithinPartitions("shard").mapInArrow(merge_words, "shard int, data binary, name string").collect()
     numbers = {r["shard"]: np.frombuffer(r["data"], np.int64) for r in made}
     times = sum((n for s, n in numbers.items() if s < 0), np.zeros(4, np.int64))
     total = sum((n for s, n in numbers.items() if s >= 0), np.zeros(8, np.int64))

@@ -39,7 +39,7 @@ _NO_ID = np.iinfo(np.int64).max
 
 def _texts(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Parts of a batch with their bytes, where texts start, doc ids, and a key that tells rows apart."""
-    for a, b in parts(batch.column("text"), 1 << 20):
+    for a, b in parts(batch.column("text"), 1 << 21):
         some = batch.slice(a, b - a)
         raw, bounds = text_bytes(some.column("text"))
         ids = some.column("doc_id").fill_null(_NO_ID).to_numpy(zero_copy_only=False)
@@ -113,8 +113,16 @@ def repeated_strings(places: np.ndarray, around: np.ndarray, length: int) -> np.
     return np.concatenate(out)
 
 
-def _shards(spark: SparkSession) -> int:
-    return max(1, (int(spark.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length())
+#: Each task of a shuffle works on so many shards one after another, which keeps what it holds small.
+_SHARDS_PER_TASK = 4
+
+
+def _shard_bits(spark: SparkSession) -> int:
+    return (_SHARDS_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length()
+
+
+def _by_shard(df: DataFrame, bits: int, work: Callable, schema: str) -> DataFrame:
+    return df.repartition(max(1, (1 << bits) // _SHARDS_PER_TASK), "shard").sortWithinPartitions("shard").mapInArrow(work, schema)
 
 
 def _dealt(hashes: np.ndarray, bits: int, *columns: np.ndarray) -> pa.RecordBatch:
@@ -152,8 +160,8 @@ def _shared_anchors(texts: DataFrame, length: int, folder: str, bits: int) -> di
             again = np.unique(hashes[1:][hashes[1:] == hashes[:-1]])
             yield pa.RecordBatch.from_arrays([shard.column("shard").combine_chunks()[:1], pa.array([write_array(folder, again)])], ["shard", "name"])
 
-    found = texts.mapInArrow(find, "shard int, a binary").repartition("shard").sortWithinPartitions("shard")
-    return {r["shard"]: r["name"] for r in found.mapInArrow(merge, "shard int, name string").collect()}
+    merged = _by_shard(texts.mapInArrow(find, "shard int, a binary"), bits, merge, "shard int, name string")
+    return {r["shard"]: r["name"] for r in merged.collect()}
 
 
 def _found_spans(texts: DataFrame, shared: dict[int, str], length: int, folder: str, bits: int) -> dict[int, str]:
@@ -192,26 +200,26 @@ def _found_spans(texts: DataFrame, shared: dict[int, str], length: int, folder:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in runs(batches, ["shard"]):
-            done = shard.filter(shard.column("b").is_null())
-            if len(done):
-                yield pa.RecordBatch.from_arrays([done.column("shard").combine_chunks(), done.column("a").combine_chunks()], ["shard", "a"])
+            found = [np.frombuffer(x, _SPAN) for x in shard.filter(shard.column("b").is_null()).column("a").to_pylist()]
             rest = shard.filter(shard.column("b").is_valid())
             if len(rest):
                 places = np.frombuffer(b"".join(rest.column("a").to_pylist()), _PLACE)
                 around = np.frombuffer(b"".join(rest.column("b").to_pylist()), np.uint8).reshape(len(places), -1)
-                spans = _joined(repeated_strings(places, around, length))
-                yield _dealt(spans["key"], bits, spans)
+                found.append(repeated_strings(places, around, length))
+            spans = _joined(np.concatenate(found))
+            columns = [(spans["key"] >> np.uint64(64 - bits)).astype(np.int32), np.ascontiguousarray(spans["key"]).view(np.int64), spans["start"], spans["end"]]
+            yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c)) for c in columns], ["shard", "key", "start", "end"])
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in runs(batches, ["shard"]):
-            spans = _joined(np.frombuffer(b"".join(shard.column("a").to_pylist()), _SPAN))
+            spans = np.empty(len(shard), _SPAN)
+            for field in _SPAN.names:
+                spans[field] = shard.column(field).to_numpy().view(_SPAN[field])
+            spans = _joined(spans)
             yield pa.RecordBatch.from_arrays([shard.column("shard").combine_chunks()[:1], pa.array([write_array(folder, spans)])], ["shard", "name"])
 
-    def by_shard(df: DataFrame, work: Callable, schema: str) -> DataFrame:
-        return df.repartition("shard").sortWithinPartitions("shard").mapInArrow(work, schema)
-
-    met = by_shard(texts.mapInArrow(surroundings, "shard int, a binary, b binary"), compare, "shard int, a binary")
-    return {r["shard"]: r["name"] for r in by_shard(met, merge, "shard int, name string").collect()}
+    met = _by_shard(texts.mapInArrow(surroundings, "shard int, a binary, b binary"), bits, compare, "shard int, key long, start long, end long")
+    return {r["shard"]: r["name"] for r in _by_shard(met, bits, merge, "shard int, name string").collect()}
 
 
 def _joined(spans: np.ndarray) -> np.ndarray:
@@ -243,7 +251,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     """
     docs = docs.drop("removed").withColumn("text", F.col("text").cast("string")).withColumn("doc_id", F.col("doc_id").cast("long"))
     texts = docs.select("doc_id", "text")
-    folder, bits = run_folder(docs.sparkSession, "repeats"), _shards(docs.sparkSession)
+    folder, bits = run_folder(docs.sparkSession, "repeats"), _shard_bits(docs.sparkSession)
     found = _found_spans(texts, _shared_anchors(texts, length, folder, bits), length, folder, bits)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
