@@ -21,7 +21,6 @@ from cardflow.llm.tokens import tokenizer_file, word_tokenizer
 from cardflow.llm.words import parts
 
 OPEN_SEQUENCES = 16_384
-PIECES_PER_TASK = 400_000
 
 
 class OpenSequences:
@@ -59,14 +58,16 @@ class OpenSequences:
         return sequence
 
 
-def pack(pieces: DataFrame, capacity: int, open_sequences: int = OPEN_SEQUENCES, pieces_per_task: int = PIECES_PER_TASK) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int, open_sequences: int = OPEN_SEQUENCES) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``, their place in a sequence of at most ``capacity`` tokens.
 
     ``length`` must be from 1 to ``capacity``. Long pieces come first, as short
-    ones fill what room they leave. Columns named like the new ones are replaced.
+    ones fill what room they leave. A task gets about as many tokens as its open
+    sequences hold, so few close early. Columns named like the new ones are replaced.
     """
     pieces = pieces.drop("sequence_id", "offset")
-    tasks = max(1, -(-pieces.count() // pieces_per_task))
+    tokens = pieces.agg(F.sum("length")).first()[0] or 0
+    tasks = max(1, -(-tokens // (capacity * open_sequences)))
     schema = pieces.schema.add("sequence_id", "long").add("offset", "long")
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
