@@ -7,6 +7,9 @@ gives those of all words; nothing is done in Python for each word.
 
 from __future__ import annotations
 
+import ctypes
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -117,15 +120,25 @@ def shingles(words: np.ndarray, offsets: np.ndarray, n: int = 5) -> tuple[np.nda
     return mix(out[keep]), np.concatenate([[0], np.cumsum(np.where(lengths >= n, lengths - n + 1, lengths > 0))])
 
 
-def parts(texts: pa.Array, most: int = 1 << 21) -> list[tuple[int, int]]:
-    """Row ranges that cut a batch into parts of about ``most`` bytes of text, or one row."""
-    # Workers live on between batches and stages; what earlier ones no longer use goes back to the system.
+def release_memory() -> None:
+    """Give memory that this process no longer uses back to the system.
+
+    Python workers live on between batches and stages, so what one stage held
+    would otherwise count beside what the next one needs.
+    """
     pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
+    if trim:
+        trim(0)
+
+
+def parts(texts: pa.Array, most: int = 1 << 21) -> Iterator[tuple[int, int]]:
+    """Row ranges that cut a batch into parts of about ``most`` bytes of text, or one row."""
+    release_memory()
     sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64) + 1)
-    out, a = [], 0
+    a = 0
     while a < len(sizes):
         b = max(a + 1, int(np.searchsorted(sizes, (sizes[a - 1] if a else 0) + most, "right")))
-        out.append((a, b))
+        yield a, b
         a = b
-    return out
-
+    release_memory()
