@@ -31,8 +31,8 @@ _OUTSIDE = -(2**40)
 
 
 def stored_id_set(stored: DataFrame) -> DataFrame:
-    """Ids of the stored table as ``bigint``, one pruned column."""
-    return stored.select(F.col("id").cast("long").alias("_sid")).where(F.col("_sid").isNotNull())
+    """Distinct ids of the stored table as ``bigint``, so that a join with them never repeats a row."""
+    return stored.select(F.col("id").cast("long").alias("_sid")).where(F.col("_sid").isNotNull()).distinct()
 
 
 def mark_first_arrivals(

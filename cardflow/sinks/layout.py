@@ -33,8 +33,14 @@ def write_clustered(rows: DataFrame, root: str, width_days: int = CHUNK_DAYS) ->
 
 
 def compact(spark: SparkSession, root: str, rows_per_file: int = ROWS_PER_FILE) -> str:
-    """Rewrite the live version into fewer, sorted files per chunk; returns the new folder."""
-    live = spark.read.parquet(current_version(spark, root))
+    """Rewrite the live version into fewer, sorted files per chunk; returns the new folder.
+
+    Files that appends add meanwhile are carried over before the switch. If
+    another compaction switched first, this one fails and changes nothing.
+    """
+    source = current_version(spark, root)
+    live = spark.read.parquet(source)
+    seen = set(live.inputFiles())
     tasks = max(1, math.ceil(live.count() / rows_per_file))
     name, target = new_version_path(root)
     cols = [c for c in live.columns if c != CHUNK]
@@ -46,6 +52,12 @@ def compact(spark: SparkSession, root: str, rows_per_file: int = ROWS_PER_FILE)
         .partitionBy(CHUNK)
         .parquet(target)
     )
+    while late := sorted(set(spark.read.parquet(source).inputFiles()) - seen):
+        arrived = spark.read.option("basePath", source).schema(live.schema).parquet(*late)
+        arrived.select(*cols, CHUNK).write.mode("append").partitionBy(CHUNK).parquet(target)
+        seen.update(late)
+    if current_version(spark, root) != source:
+        raise RuntimeError(f"{root} was compacted by another job meanwhile; its version stays live")
     point_to(spark, root, name)
     return target
 

@@ -10,23 +10,29 @@ Every row also carries ``load_id``, the load or micro-batch that wrote it.
 A retried load recognises its own earlier output by that column and neither
 re-writes it nor counts it as a duplicate, which makes appends replay-safe
 without deleting anything.
+
+An append writes rows first and their ids to the id index after. The file
+``_PENDING`` names the load in between; whoever probes for taken ids next
+indexes what an interrupted load left, so no id is ever stored twice. Appends
+to one table run one after another.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardflow.functions.timefn import chunk_start
 from cardflow.schema import CHUNK_DAYS, TABLE_COLUMNS, TABLE_SCHEMA
-from cardflow.sinks.versions import current_version
+from cardflow.sinks.versions import current_version, read_note, write_note
 
 LOAD_ID = "load_id"
 CHUNK = "chunk_start"
 ID_BLOCK = "id_block"
+PENDING = "_PENDING"
 
 # Ids per block of the id index; transaction ids mostly grow with time, so a
 # micro-batch's ids fall into a few blocks.
@@ -122,30 +128,37 @@ class TransactionTable:
         The blocks become a partition filter, so only their folders of the
         index are listed and read. 32-bit ids make at most 4096 blocks.
         """
+        self.finish_interrupted()
         if not has_data(self.spark, self.id_index):
             return self.spark.createDataFrame([], f"id int, {LOAD_ID} string")
         blocks = candidates.select(F.floor(F.col("id") / ID_BLOCK_SIZE).alias(ID_BLOCK)).distinct()
         index = self.spark.read.parquet(self.id_index)
         return index.where(F.col(ID_BLOCK).isin([r[0] for r in blocks.collect()])).select("id", LOAD_ID)
 
-    def append(self, rows: DataFrame, load_id: str, resumed: bool = False) -> None:
-        """Append table rows (14 columns) written by ``load_id``, then their ids to the index.
-
-        The index is written after the rows. If a crash falls in between, the
-        load's retry (``resumed``) rebuilds the load's index entries from the
-        rows it finds, skipping entries already indexed.
-        """
+    def append(self, rows: DataFrame, load_id: str) -> None:
+        """Append table rows (14 columns) written by ``load_id``, then their ids to the index."""
         out = rows.select(*TABLE_COLUMNS).withColumn(LOAD_ID, F.lit(load_id))
+        write_note(self.spark, self.root, PENDING, load_id)
         clustered(out, self.width_days).write.mode("append").partitionBy(CHUNK).parquet(self.live())
-        if resumed:
-            entries = self.rows_of_load(load_id).select("id", F.lit(load_id).alias(LOAD_ID))
-            if has_data(self.spark, self.id_index):
-                indexed = self.spark.read.parquet(self.id_index).where(F.col(LOAD_ID) == load_id).select("id")
-                entries = entries.join(indexed, "id", "left_anti")
-        else:
-            entries = out.select("id", LOAD_ID)
+        self._index(out)
+        write_note(self.spark, self.root, PENDING, "")
+
+    def finish_interrupted(self) -> None:
+        """Index the stored rows of a load that stopped before it had indexed them all."""
+        load_id = read_note(self.spark, self.root, PENDING)
+        if not load_id:
+            return
+        rows = self.read_files().where(F.col(LOAD_ID) == load_id)
+        if has_data(self.spark, self.id_index):
+            indexed = self.spark.read.parquet(self.id_index).where(F.col(LOAD_ID) == load_id).select("id")
+            rows = rows.join(indexed, "id", "left_anti")
+        self._index(rows)
+        write_note(self.spark, self.root, PENDING, "")
+
+    def _index(self, rows: DataFrame) -> None:
         (
-            entries.withColumn(ID_BLOCK, F.floor(F.col("id") / ID_BLOCK_SIZE))
+            rows.select("id", LOAD_ID)
+            .withColumn(ID_BLOCK, F.floor(F.col("id") / ID_BLOCK_SIZE))
             .repartition(ID_BLOCK)
             .sortWithinPartitions("id")
             .write.mode("append")
@@ -167,13 +180,22 @@ class RejectsTable:
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.root)
 
-    def has_load(self, load_id: str) -> bool:
-        if not self.exists():
-            return False
-        return bool(self.read().where(F.col(LOAD_ID) == load_id).limit(1).count())
+    def append(self, rejects: DataFrame, load_id: str, resumed: bool = True) -> None:
+        """Append rejects of ``load_id``.
 
-    def append(self, rejects: DataFrame, load_id: str) -> None:
-        """Append rejects of ``load_id``; a load already present is not written again."""
-        if self.has_load(load_id):
-            return
-        rejects.withColumn(LOAD_ID, F.lit(load_id)).write.mode("append").parquet(self.root)
+        If an earlier attempt may have written some (``resumed``), only those
+        that are missing are added. Rows are told apart by all columns but the
+        time of rejection, and equal ones by number.
+        """
+        rejects = rejects.withColumn(LOAD_ID, F.lit(load_id))
+        if resumed and self.exists():
+            same = [c for c in rejects.columns if c != "rejected_at"]
+
+            def numbered(df: DataFrame) -> DataFrame:
+                return df.withColumn("_row", F.xxhash64(*same)).withColumn(
+                    "_copy", F.row_number().over(Window.partitionBy("_row").orderBy("rejected_at"))
+                )
+
+            written = numbered(self.read().where(F.col(LOAD_ID) == load_id)).select("_row", "_copy")
+            rejects = numbered(rejects).join(written, ["_row", "_copy"], "left_anti").drop("_row", "_copy")
+        rejects.write.mode("append").parquet(self.root)

@@ -24,37 +24,46 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def current_version(spark: SparkSession, root: str) -> str:
-    """The folder holding the live files of the table at ``root``."""
-    p, fs = _fs(spark, f"{root}/{POINTER}")
+def read_note(spark: SparkSession, root: str, name: str) -> str:
+    """The line in the small file ``name`` of a table folder; empty if there is none."""
+    p, fs = _fs(spark, f"{root}/{name}")
     if not fs.exists(p):
-        return root
+        return ""
     jvm = spark.sparkContext._jvm
     stream = fs.open(p)
     try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        name = reader.readLine().strip()
+        return (jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine() or "").strip()
     finally:
         stream.close()
-    return f"{root}/_versions/{name}"
-
 
-def new_version_path(root: str) -> tuple[str, str]:
-    name = uuid.uuid4().hex
-    return name, f"{root}/_versions/{name}"
 
-
-def point_to(spark: SparkSession, root: str, name: str) -> None:
-    """Make version ``name`` live."""
-    tmp, fs = _fs(spark, f"{root}/.{POINTER}.{uuid.uuid4().hex}")
+def write_note(spark: SparkSession, root: str, name: str, line: str) -> None:
+    """Replace the small file ``name`` of a table folder by one rename."""
+    tmp, fs = _fs(spark, f"{root}/.{name}.{uuid.uuid4().hex}")
     out = fs.create(tmp, False)
     try:
-        out.write(bytearray(name.encode("utf-8")))
+        out.write(bytearray(line.encode("utf-8")))
     finally:
         out.close()
-    dst, _ = _fs(spark, f"{root}/{POINTER}")
+    dst, _ = _fs(spark, f"{root}/{name}")
     jvm = spark.sparkContext._jvm
     ctx = jvm.org.apache.hadoop.fs.FileContext.getFileContext(spark.sparkContext._jsc.hadoopConfiguration())
     opts = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
     opts[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
     ctx.rename(tmp, dst, opts)
+
+
+def current_version(spark: SparkSession, root: str) -> str:
+    """The folder holding the live files of the table at ``root``."""
+    name = read_note(spark, root, POINTER)
+    return f"{root}/_versions/{name}" if name else root
+
+
+def new_version_path(root: str) -> tuple[str, str]:
+    name = uuid.uuid4().hex
+    return name, f"{root}/_versions/{name}"
+
+
+def point_to(spark: SparkSession, root: str, name: str) -> None:
+    """Make version ``name`` live."""
+    write_note(spark, root, POINTER, name)

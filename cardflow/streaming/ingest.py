@@ -136,7 +136,10 @@ class TopicIngest:
         except Exception:
             if self.on_error != "skip":
                 raise
-            self.log.record(batch_id, load_id, batch.count(), 0, 0, status="skipped")
+            # What was written before the failure stays, and the log says how much that is.
+            stored = self.table.rows_of_load(load_id).count()
+            rejected = self.rejects.read().where(F.col(LOAD_ID) == load_id).count() if self.rejects.exists() else 0
+            self.log.record(batch_id, load_id, batch.count(), stored, rejected, status="skipped")
 
     def _write_batch(self, batch: DataFrame, batch_id: int, load_id: str) -> None:
         now = self.now or dt.datetime.now(dt.timezone.utc)
@@ -154,14 +157,14 @@ class TopicIngest:
             if resumed:
                 own = self.table.rows_of_load(load_id).select("id")
                 new_rows = new_rows.join(own, "id", "left_anti")
-            self.table.append(new_rows, load_id, resumed=resumed)
-            if self.sink_hook:
-                self.sink_hook("after_table_write", batch_id)
             rejected = decided.where(~F.col("kept")).select(
                 "partition", "offset", F.col("value").alias("payload"), "violations",
                 F.lit(now).cast("timestamp").alias("rejected_at"),
             )
-            self.rejects.append(rejected, load_id)
+            self.rejects.append(rejected, load_id, resumed)
+            self.table.append(new_rows, load_id)
+            if self.sink_hook:
+                self.sink_hook("after_table_write", batch_id)
             for sink in self.mirrors:
                 sink.append(self.table.rows_of_load(load_id))
             self.log.record(batch_id, load_id, sizes["n"], outcome["stored"], outcome["n"] - outcome["stored"])
