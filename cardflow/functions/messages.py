@@ -2,7 +2,11 @@
 
 Decoding is ``from_json`` against the fixed record schema in permissive mode
 with a corrupt-record column, so a mistyped field is NULLed and flagged
-while the other fields still decode; everything stays JVM-side.
+while the other fields still decode; everything stays JVM-side. Spark's
+reader is lenient: it stops after the first value and turns any value into
+text. A second parse therefore reads the payload as the first of two elements
+of an array, which only a single whole object can be, and keeps the JSON type
+of each field.
 """
 
 from __future__ import annotations
@@ -14,11 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardflow.functions.parsing import format_event_time, parse_event_time
-from cardflow.schema import DEFAULT_DATE_FORMATS, MESSAGE_SCHEMA, RECORD_FIELDS, TEXT_FIELDS
+from cardflow.schema import MESSAGE_SCHEMA, RECORD_FIELDS, TEXT_FIELDS
 
 _CORRUPT = "_corrupt_record"
 _DECODE_SCHEMA = T.StructType(list(MESSAGE_SCHEMA.fields) + [T.StructField(_CORRUPT, T.StringType())])
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowNonNumericNumbers": "true"}
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
+_TYPED_SCHEMA = T.ArrayType(T.StructType([T.StructField(f, T.VariantType()) for f in [*TEXT_FIELDS, "amount"]]))
 
 # The text a sender writes for a missing string field.
 WIRE_MISSING_TEXT = "nan"
@@ -44,49 +49,58 @@ def encode_record(df: DataFrame) -> Column:
     return F.encode(F.to_json(rec, {"ignoreNullFields": "false"}), "UTF-8")
 
 
-def decode_payload(value: Column, date_formats: Sequence[str] = DEFAULT_DATE_FORMATS) -> list[Column]:
+def parse_payload(value: Column) -> tuple[Column, Column]:
+    """The record in a payload, and its fields with their JSON types; the latter is NULL unless it is one object."""
+    text = value.cast("string")
+    readable = F.when((F.length(value) > 0) & F.is_valid_utf8(text), text)
+    record = F.from_json(readable, _DECODE_SCHEMA, _JSON_OPTIONS)
+    pair = F.from_json(F.concat(F.lit("["), readable, F.lit(",{}]")), _TYPED_SCHEMA, {k: v for k, v in _JSON_OPTIONS.items() if k != "columnNameOfCorruptRecord"})
+    return record, F.when((F.size(pair) == 2) & F.ltrim(readable, F.lit(" \t\r\n")).startswith("{"), pair[0])
+
+
+def decode_payload(
+    value: Column, date_formats: Sequence[str] = (), parsed: Column | None = None, typed: Column | None = None
+) -> list[Column]:
     """Decoded fields plus ``corrupt`` and ``payload_missing`` from a binary payload.
 
     NULL or empty payload: all NULL, not corrupt. Invalid UTF-8, or text that
     is not one JSON object: all NULL, corrupt. A known key of the wrong type
-    (or a date that is not a valid time) NULLs that field and flags the
-    message; text exactly ``nan`` becomes NULL without a flag.
+    (or a date that is neither ISO text nor in ``date_formats``) NULLs that
+    field and flags the message; text exactly ``nan`` becomes NULL without a
+    flag. ``parsed`` and ``typed`` are columns that hold ``parse_payload``'s
+    result already.
     """
-    text = value.cast("string")
+    if parsed is None or typed is None:
+        parsed, typed = parse_payload(value)
     missing = value.isNull() | (F.length(value) == 0)
-    valid_utf8 = F.is_valid_utf8(text)
-    parsed = F.from_json(F.when(~missing & valid_utf8, text), _DECODE_SCHEMA, _JSON_OPTIONS)
-    usable = ~missing & valid_utf8
-    date_text = parsed["date"]
-    date_value = parse_event_time(date_text, date_formats)
-    bad_date = date_text.isNotNull() & date_value.isNull()
-    # Spark's JSON reader accepts "NaN" and "Infinity" in quotes for a double;
-    # on the wire a quoted amount is the wrong type.
-    quoted_amount = F.coalesce(text.rlike(r'"amount"\s*:\s*"'), F.lit(False))
-    corrupt = ~missing & (
-        ~valid_utf8 | parsed[_CORRUPT].isNotNull() | parsed.isNull() | F.coalesce(bad_date, F.lit(False)) | quoted_amount
-    )
+    usable = typed.isNotNull()
+    date_value = parse_event_time(parsed["date"], date_formats)
+    wrong = [parsed[_CORRUPT].isNotNull(), parsed["date"].isNotNull() & date_value.isNull()]
 
     def field(name: str, expr: Column) -> Column:
         return F.when(usable, expr).alias(name)
 
-    cols = [
-        field("id", parsed["id"]),
-        field("date", date_value),
-    ]
+    cols = [field("id", parsed["id"]), field("date", date_value)]
     for name in RECORD_FIELDS[2:]:
-        raw = parsed[name]
+        expr = parsed[name]
         if name in TEXT_FIELDS:
-            raw = F.when(raw != F.lit(WIRE_MISSING_TEXT), raw)
-        if name == "amount":
-            raw = F.when(~quoted_amount, raw)
-        cols.append(field(name, raw))
-    return cols + [
-        F.coalesce(corrupt, F.lit(False)).alias("corrupt"),
-        missing.alias("payload_missing"),
-    ]
+            # Numbers count as their text; true, false, objects and arrays don't.
+            bad = F.coalesce(F.schema_of_variant(typed[name]).rlike("^(BOOLEAN|OBJECT|ARRAY)"), F.lit(False))
+            wrong.append(bad)
+            expr = F.when(~bad & (expr != F.lit(WIRE_MISSING_TEXT)), expr)
+        elif name == "amount":
+            # Spark reads a quoted "NaN" as a number, too.
+            bad = F.coalesce((F.schema_of_variant(typed[name]) == "STRING") | expr.isin(float("inf"), float("-inf")), F.lit(False))
+            wrong.append(bad)
+            expr = F.when(~bad, expr)
+        cols.append(field(name, expr))
+    corrupt = ~missing & (~usable | F.coalesce(F.greatest(*wrong), F.lit(False)))
+    return cols + [F.coalesce(corrupt, F.lit(False)).alias("corrupt"), missing.alias("payload_missing")]
 
 
 def decode_messages(topic: DataFrame, keep: Sequence[str] = ("partition", "offset")) -> DataFrame:
     """One row per message: ``keep`` columns, ten fields, corrupt, payload_missing."""
-    return topic.select(*keep, *decode_payload(F.col("value")))
+    parsed, typed = parse_payload(F.col("value"))
+    # Columns of their own, so that each payload is parsed once for all fields.
+    staged = topic.select(*{*keep, "value"}, parsed.alias("_parsed"), typed.alias("_typed"))
+    return staged.select(*keep, *decode_payload(F.col("value"), parsed=F.col("_parsed"), typed=F.col("_typed")))

@@ -25,6 +25,19 @@ PAYLOADS = [
     ('{"id": 10, "merchant_city": "Sønderlund"}', dict(merchant_city="Sønderlund", corrupt=False)),
     ('{"id": 12, "amount": "NaN"}', dict(id=12, amount=None, corrupt=True)),
     ('{"id": 13, "amount": "1.5"}', dict(id=13, amount=None, corrupt=True)),
+    ('{"id": 14, "date": "01/02/2024 10:00"}', dict(id=14, date=None, corrupt=True)),
+    ('{"id": 15} and more', dict(id=None, corrupt=True)),
+    ('{"id": 16} {"id": 17}', dict(id=None, corrupt=True)),
+    ('{"id": 16},{"id": 17}', dict(id=None, corrupt=True)),
+    ('{"id": 16}] more', dict(id=None, corrupt=True)),
+    ("{'id': 18}", dict(id=None, corrupt=True)),
+    ('{"id": 19, "client_id": true, "zip": "1"}', dict(id=19, client_id=None, zip="1", corrupt=True)),
+    ('{"id": 20, "merchant_city": {"a": 1}}', dict(id=20, merchant_city=None, corrupt=True)),
+    ('{"id": 21, "merchant_city": "{}", "zip": null}', dict(id=21, merchant_city="{}", zip=None, corrupt=False)),
+    ('{"id": 22, "amount": Infinity}', dict(id=22, amount=None, corrupt=True)),
+    ('{"id": 23, "extra": {"amount": "2"}, "amount": 2.5}', dict(id=23, amount=2.5, corrupt=False)),
+    (' \n{"id": 24, "amount": 7}\n', dict(id=24, amount=7.0, corrupt=False)),
+    ("null", dict(id=None, corrupt=True)),
 ]
 
 
