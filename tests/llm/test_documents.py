@@ -200,6 +200,15 @@ def test_contamination_finds_copies_and_paraphrases_only(spark, none):
     assert find_contamination(table, benchmark.limit(0)).count() == 0 and find_contamination(none, benchmark).count() == 0
 
 
+def test_contamination_finds_copies_with_other_rare_words(spark):
+    rng = random.Random(12)
+    # Made-up items: three quarters common words, the rest words of one item alone.
+    items = [(i, " ".join(f"rare{i}x{k}" if k % 4 == 1 else rng.choice(["ta", "ri", "mo", "lu", "ko", "né"]) + rng.choice("aeiou") for k in range(40))) for i in range(30)]
+    docs = [(i, f"{prose(rng, 40 + i)} {re.sub('rare', 'other', t)} {prose(rng, 30)}") for i, t in items]
+    found = find_contamination(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(i, i) for i, _ in items}
+
+
 def test_common_subsequence_equals_dynamic_programming():
     rng = random.Random(1)
     for _ in range(50):
