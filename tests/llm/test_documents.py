@@ -209,6 +209,20 @@ def test_contamination_finds_copies_with_other_rare_words(spark):
     assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(i, i) for i, _ in items}
 
 
+def test_contamination_finds_copies_beside_words_of_many_items(spark):
+    rng = random.Random(13)
+    # Made-up items: short ones of common words, and thousands of rarer ones on a few subjects.
+    short = [(i, " ".join(rng.choice("bdfgklmnprst") + rng.choice("aeiou") for _ in range(18))) for i in range(30)]
+    other = [(i, " ".join(f"w{i % 60}x{rng.randrange(40)}" for _ in range(30))) for i in range(100, 3100)]
+    docs = []
+    for i, t in short:
+        beside = [f"w{i}x{rng.randrange(40)}" for _ in range(60)]
+        docs.append((i, " ".join([*beside[: 20 + i], t, *beside[20 + i :]])))
+    docs += [(1000 + i, " ".join(t for _, t in rng.sample(short, 3))[: 40 + i]) for i in range(200)]
+    found = find_contamination(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(short + other, "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"]) for r in found.where("doc_id < 1000").collect()} == {(i, i) for i, _ in short}
+
+
 def test_common_subsequence_equals_dynamic_programming():
     rng = random.Random(1)
     for _ in range(50):
