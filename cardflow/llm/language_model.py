@@ -1,16 +1,17 @@
-"""An interpolated modified Kneser-Ney bigram model, counted in Spark and scored from memory-mapped files.
-
-Tasks count word pairs of whole texts and merge them by hash. The model is a
-folder of shards: sorted 64-bit hashes of pairs with their counts, and sorted
-hashes of words with what the formula needs of them. Workers map these files
-and look up sorted batches of hashes, so a task's memory doesn't grow with the
-model. A shard is named by the task that wrote it, and only names that
-successful tasks return belong to the model.
+"""An interpolated modified Kneser-Ney n-gram model, counted in Spark and scored from memory-mapped files.
+
+Tasks count runs of ``order`` words of whole texts and merge them by hash. Each
+shorter run is counted by the distinct words before it, from the runs one word
+longer. The model is a folder of shards: sorted 64-bit hashes of runs with their
+counts, and with what the formula needs of the words that follow them. Workers
+map these files and look up sorted batches of hashes. A shard is named by the
+task that wrote it, and only names that successful tasks return belong to the
+model.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,98 +22,155 @@ from pyspark.sql import functions as F
 from cardflow.llm.shared import documents, fold, mapped_array, run_folder, runs, write_array
 from cardflow.llm.words import mix, parts, word_hashes
 
-#: Stand-ins for the place before a text and for its end.
+#: Words of the longest runs.
+ORDER = 3
+#: Stand-ins for the places before a text and for its end.
 BEGIN, END = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
-_PAIRS = np.dtype([("hash", "<u8"), ("count", "<u4")])
-#: Of a word: its count, the distinct words before it, the pairs it begins, and how many of these occur once, twice and more often.
-_WORDS = np.dtype([("hash", "<u8"), ("count", "<i8"), ("before", "<i8"), ("pairs", "<i8"), ("once", "<i8"), ("twice", "<i8"), ("more", "<i8")])
+_LONGEST = np.dtype([("hash", "<u8"), ("count", "<u4")])
+#: Of a shorter run: the distinct words before it, the count of runs it begins, and how many of these have a count of one, two and more.
+_SHORTER = np.dtype([("hash", "<u8"), ("before", "<u4"), ("next", "<i8"), ("once", "<u4"), ("twice", "<u4"), ("more", "<u4")])
+#: Of a word: also how often it occurs.
+_WORDS = np.dtype([("hash", "<u8"), ("count", "<i8"), ("before", "<i8"), ("next", "<i8"), ("once", "<i8"), ("twice", "<i8"), ("more", "<i8")])
+_SUMS = _WORDS.names[1:]
 _WORDS_AT_ONCE = 2_000_000
+_KINDS = [np.dtype(k) for k in ("<u1", "<u2", "<u4", "<u8")]
 
 
-def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of all words with an end after each text, those of the tokens before them, and where each text starts."""
+def tokens(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """Hashes of the ``order - 1`` tokens before each token, the earliest first, and of the token; and where each text starts.
+
+    Tokens are all words, with an end after each text.
+    """
     words, offsets = word_hashes(texts)
-    words = np.insert(words, offsets[1:], END)
+    columns = [np.insert(words, offsets[1:], END)]
     starts = offsets[:-1] + np.arange(len(offsets) - 1)
-    before = np.roll(words, 1)
-    before[starts] = BEGIN
-    return words, before, starts
+    for _ in range(order - 1):
+        before = np.roll(columns[0], 1)
+        before[starts] = BEGIN
+        columns.insert(0, before)
+    return columns, starts
+
+
+def run_hash(columns: list[np.ndarray]) -> np.ndarray:
+    out = columns[0]
+    for words in columns[1:]:
+        out = mix(out * np.uint64(0xD1342543DE82EF95) + words)
+    return out
+
+
+def _distinct(columns: list[np.ndarray], sums: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
+    """Hashes of the distinct runs in order, their words, and the sums of their values."""
+    hashes = run_hash(columns)
+    order = np.argsort(hashes)
+    hashes = hashes[order]
+    first = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
+    some = order[first]
+    return hashes[first], [c[some] for c in columns], [np.add.reduceat(x[order], first, dtype=np.int64) for x in sums]
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """Numbers of 0 and more in as few bytes each as the largest needs, compressed."""
+    kind = next(i for i, k in enumerate(_KINDS) if int(values.max()) <= np.iinfo(k).max)
+    data = values.astype(_KINDS[kind]).tobytes()
+    return bytes([kind]) + len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(pa.decompress(data[9:], int.from_bytes(data[1:9], "little"), "zstd"), _KINDS[data[0]])
+
 
+_DEALT = "level int, shard int, data array<binary>, name string"
 
-def pair_hash(before: np.ndarray, words: np.ndarray) -> np.ndarray:
-    return mix(before * np.uint64(0xD1342543DE82EF95) + words)
 
+def _rows(rows: list[tuple]) -> pa.RecordBatch:
+    kinds = [pa.int32(), pa.int32(), pa.list_(pa.binary()), pa.string()]
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["level", "shard", "data", "name"])
 
-def _summed(keys: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Distinct keys in order, and the sums of their values."""
-    order = np.argsort(keys, kind="stable")
-    keys = keys[order]
-    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
-    return keys[first], *(np.add.reduceat(c[order], first) if len(first) else c for c in columns)
+
+def _dealt(columns: list[np.ndarray], sums: list[np.ndarray], bits: int) -> pa.RecordBatch:
+    """Distinct runs by shard: the words that occur, each run's words as places among them, and its sums."""
+    hashes, columns, sums = _distinct(columns, sums)
+    cuts = np.searchsorted(hashes >> np.uint64(64 - bits), np.arange((1 << bits) + 1))
+    rows = []
+    for shard in np.flatnonzero(np.diff(cuts)).tolist():
+        some = slice(cuts[shard], cuts[shard + 1])
+        words, places = np.unique(np.concatenate([c[some] for c in columns]), return_inverse=True)
+        places = places.reshape(len(columns), -1)
+        # Equal words side by side take little room.
+        order = np.argsort(places[0], kind="stable")
+        rows.append((len(columns), shard, [_packed(words), *(_packed(x[order]) for x in places), *(_packed(x[some][order]) for x in sums)], None))
+    return _rows(rows)
+
+
+def _joined(rows: list[list[bytes]], length: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Words and sums of the runs of ``length`` words in all rows of a shard."""
+    words, *rest = ([_unpacked(x) for x in same] for same in zip(*rows))
+    return [np.concatenate([w[p] for w, p in zip(words, places)]) for places in rest[:length]], [np.concatenate(x) for x in rest[length:]]
 
 
 @dataclass
 class KneserNey:
-    """The folder and shards of a model by the leading bits of the hash, and its totals."""
+    """The folder and the shards by length of the runs and leading bits of the hash, and the model's totals."""
 
     folder: str
     bits: int
-    pairs: dict[int, str]
-    words: dict[int, str]
+    shards: list[dict[int, str]]
     tokens: int
     distinct: int
     kinds: int
-    discounts: np.ndarray
-    word_discounts: np.ndarray
+    #: By length of the runs, from one word.
+    discounts: list[np.ndarray]
     word_rest: float
 
     def _open(self) -> None:
         if "files" not in self.__dict__:
-            self.files = {
-                kind: {s: mapped_array(self.folder, name, kind) for s, name in shards.items()} for kind, shards in ((_PAIRS, self.pairs), (_WORDS, self.words))
-            }
+            kinds = [_WORDS, *[_SHORTER] * (len(self.shards) - 2), _LONGEST]
+            self.files = [(kind, {s: mapped_array(self.folder, name, kind) for s, name in shards.items()}) for kind, shards in zip(kinds, self.shards)]
 
-    def _find(self, kind: np.dtype, hashes: np.ndarray) -> np.ndarray:
-        """The record of each of the sorted ``hashes``, of zeros if there is none."""
+    def _each(self, length: int, hashes: np.ndarray) -> np.ndarray:
+        """The record of each run of ``length`` words, of zeros if there is none."""
+        kind, files = self.files[length - 1]
+        hashes, back = np.unique(hashes, return_inverse=True)
         out = np.zeros(len(hashes), kind)
         cuts = np.searchsorted(hashes >> np.uint64(64 - self.bits), np.arange((1 << self.bits) + 1))
-        for shard, records in self.files[kind].items():
+        for shard, records in files.items():
             some = hashes[cuts[shard] : cuts[shard + 1]]
             if len(some) and len(records):
                 place = np.minimum(np.searchsorted(records["hash"], some), len(records) - 1)
                 found = records[place]
                 out[cuts[shard] : cuts[shard + 1]] = np.where(found["hash"] == some, found, np.zeros(1, kind))
-        return out
-
-    def _each(self, kind: np.dtype, hashes: np.ndarray) -> np.ndarray:
-        distinct, place = np.unique(hashes, return_inverse=True)
-        return self._find(kind, distinct)[place]
+        return out[back]
 
     def score(self, texts: pa.Array) -> dict[str, np.ndarray]:
         """Tokens, known tokens and the log10 probability of each text, and that under smoothed word counts alone."""
         self._open()
+        order = len(self.shards)
         out: dict[str, list[np.ndarray]] = {"n_tokens": [], "n_known": [], "base_score": [], "score": []}
         for a, b in parts(texts, 1 << 22):
-            words, before, starts = tokens(texts.slice(a, b - a))
-            distinct, place = np.unique(np.append(words, BEGIN), return_inverse=True)
-            known = self._find(_WORDS, distinct)
-            word = known[place[:-1]]
-            previous = np.roll(place[:-1], 1)
-            previous[starts] = place[-1]
-            context = known[previous]
-            pair = self._each(_PAIRS, pair_hash(before, words))["count"].astype(np.int64)
-            n = word["before"]
-            low = (np.maximum(n - self.word_discounts[np.minimum(n, 3)], 0) + self.word_rest / (self.distinct + 1)) / max(1, self.kinds)
-            if not self.kinds:
-                low = np.ones(len(words))
-            total = np.maximum(context["pairs"], 1)
-            d = self.discounts
-            rest = np.where(context["pairs"] > 0, (d[1] * context["once"] + d[2] * context["twice"] + d[3] * context["more"]) / total, 1.0)
-            high = np.maximum(pair - d[np.minimum(pair, 3)], 0) / total
-            base = (word["count"] + 0.5) / (self.tokens + 0.5 * (self.distinct + 1))
+            columns, starts = tokens(texts.slice(a, b - a), order)
+            for length in range(1, order + 1):
+                hashes = run_hash(columns[-length:])
+                if length < order:
+                    # What comes before a text is looked up as well.
+                    hashes = np.append(hashes, run_hash([np.array([BEGIN])] * length))
+                records = self._each(length, hashes)
+                d = self.discounts[length - 1]
+                n = records["before" if length < order else "count"][: len(columns[0])].astype(np.int64)
+                high = np.maximum(n - d[np.minimum(n, 3)], 0)
+                if length == 1:
+                    count = records["count"][:-1]
+                    score = (high + self.word_rest / (self.distinct + 1)) / self.kinds if self.kinds else np.ones(len(n))
+                else:
+                    total = np.maximum(context["next"], 1)
+                    rest = np.where(context["next"] > 0, (d[1] * context["once"] + d[2] * context["twice"] + d[3] * context["more"]) / total, 1.0)
+                    score = high / total + rest * score
+                if length < order:
+                    context = np.roll(records[:-1], 1)
+                    context[starts] = records[-1]
+            base = (count + 0.5) / (self.tokens + 0.5 * (self.distinct + 1))
             for name, values in (
-                ("n_tokens", np.ones(len(words), np.int64)), ("n_known", (word["count"] > 0).astype(np.int64)),
-                ("base_score", np.log10(base)), ("score", np.log10(high + rest * low)),
+                ("n_tokens", np.ones(len(count), np.int64)), ("n_known", (count > 0).astype(np.int64)),
+                ("base_score", np.log10(base)), ("score", np.log10(score)),
             ):
                 out[name].append(np.add.reduceat(values, starts))
         return {k: np.concatenate(v) if v else np.zeros(0) for k, v in out.items()}
@@ -130,108 +188,70 @@ def _times(counts: np.ndarray) -> np.ndarray:
     return np.bincount(np.minimum(counts, 5), minlength=6)[1:5]
 
 
-def train(docs: DataFrame) -> KneserNey:
-    """Count all pairs of ``docs`` (text). Null and empty texts are an end alone."""
+def train(docs: DataFrame, order: int = ORDER) -> KneserNey:
+    """Count all runs of up to ``order`` words, two at least, of ``docs`` (text). Null and empty texts are an end alone."""
+    if order < 2:
+        raise ValueError("order must be 2 or more")
     spark = docs.sparkSession
     folder = run_folder(spark, "language-model")
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    bits = max(1, (tasks - 1).bit_length())
-    shift = np.uint64(64 - bits)
+    bits = max(1, (int(spark.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, np.ndarray]] = []
-
-        def counted() -> Iterator[pa.RecordBatch]:
-            before, words = (np.concatenate([x[i] for x in held]) for i in (0, 1))
-            hashes, first, n = np.unique(pair_hash(before, words), return_index=True, return_counts=True)
-            cuts = np.searchsorted(hashes >> shift, np.arange((1 << bits) + 1))
-            columns = [before[first], words[first], n.astype(np.uint32)]
-            shards = np.flatnonzero(np.diff(cuts))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(shards, pa.int32()), *(pa.array([c[cuts[s] : cuts[s + 1]].tobytes() for s in shards], pa.binary()) for c in columns)],
-                ["shard", "before", "word", "n"],
-            )
+        held: list[list[np.ndarray]] = []
+
+        def counted() -> pa.RecordBatch:
+            columns = [np.concatenate(c) for c in zip(*held)]
+            held.clear()
+            return _dealt(columns, [np.ones(len(columns[0]), np.uint8)], bits)
 
         for batch in batches:
             for a, b in parts(batch.column("text")):
-                words, before, _ = tokens(batch.column("text").slice(a, b - a))
-                held.append((before, words))
-                if sum(len(w) for _, w in held) > _WORDS_AT_ONCE:
-                    yield from counted()
-                    held.clear()
+                held.append(tokens(batch.column("text").slice(a, b - a), order)[0])
+                if sum(len(c[0]) for c in held) > _WORDS_AT_ONCE:
+                    yield counted()
         if held:
-            yield from counted()
-
-    def merge_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in runs(batches, ["shard"]):
-            before, words, n = (np.frombuffer(b"".join(shard.column(c).to_pylist()), k) for c, k in (("before", "<u8"), ("word", "<u8"), ("n", "<u4")))
-            hashes = pair_hash(before, words)
-            order = np.argsort(hashes, kind="stable")
-            first = np.flatnonzero(np.concatenate([[True], np.diff(hashes[order]) != 0]))
-            n = np.add.reduceat(n[order].astype(np.int64), first)
-            before, words = before[order][first], words[order][first]
-            pairs = np.empty(len(first), _PAIRS)
-            pairs["hash"], pairs["count"] = hashes[order][first], np.minimum(n, 2**32 - 1)
-            name = write_array(folder, pairs)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([-1 - shard.column("shard")[0].as_py()], pa.int32()), pa.array([_times(n).tobytes()], pa.binary()), pa.array([name])], ["shard", "data", "name"]
-            )
-
-            as_word = _summed(words, n, np.ones_like(n))
-            as_first = _summed(before, n, (n == 1).astype(np.int64), (n == 2).astype(np.int64), (n > 2).astype(np.int64))
-            records = np.zeros(len(as_word[0]) + len(as_first[0]), _WORDS)
-            top, rest = records[: len(as_word[0])], records[len(as_word[0]) :]
-            for part, fields, columns in ((top, ("hash", "count", "before"), as_word), (rest, ("hash", "pairs", "once", "twice", "more"), as_first)):
-                for field, column in zip(fields, columns):
-                    part[field] = column
-            records = records[np.argsort(records["hash"])]
-            cuts = np.searchsorted(records["hash"] >> shift, np.arange((1 << bits) + 1))
-            some = np.flatnonzero(np.diff(cuts))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(some, pa.int32()), pa.array([_columns(records[cuts[s] : cuts[s + 1]]) for s in some], pa.binary()), pa.nulls(len(some), pa.string())],
-                ["shard", "data", "name"],
-            )
-
-    def merge_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in runs(batches, ["shard"]):
-            number = shard.column("shard")[0].as_py()
-            if number < 0:
-                yield shard.combine_chunks().to_batches()[0]
-                continue
-            records = np.concatenate([_records(x) for x in shard.column("data").to_pylist()])
-            sums = _summed(*(records[f] for f in _WORDS.names))
-            merged = np.empty(len(sums[0]), _WORDS)
-            for field, column in zip(_WORDS.names, sums):
-                merged[field] = column
-            seen = merged["count"] > 0
-            totals = [merged["count"].sum(), seen.sum(), merged["before"].sum(), *_times(merged["before"]), (merged["before"] > 2).sum()]
-            yield pa.RecordBatch.from_arrays([pa.array([number], pa.int32()), pa.array([np.array(totals, np.int64).tobytes()], pa.binary()), pa.array([write_array(folder, merged)])], ["shard", "data", "name"])
-
-    pairs = docs.select(F.col("text").cast("string")).mapInArrow(count, "shard int, before binary, word binary, n binary")
-    merged = pairs.repartition(1 << bits, "shard").sortWithinPartitions("shard").mapInArrow(merge_pairs, "shard int, data binary, name string")
+            yield counted()
+
+    def merge(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        kind = _LONGEST if length == order else _SHORTER if length > 1 else _WORDS
+
+        def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for shard in runs(batches, ["shard"]):
+                number = shard.column("shard")[0].as_py()
+                if number < 0:
+                    yield shard.combine_chunks().to_batches()[0]
+                    continue
+                hashes, columns, sums = _distinct(*_joined(shard.column("data").to_pylist(), length))
+                by_name = dict(zip(_SUMS, sums))
+                records = np.empty(len(hashes), kind)
+                records["hash"] = hashes
+                for name in kind.names[1:]:
+                    records[name] = np.minimum(by_name[name], np.iinfo(kind[name]).max)
+                times, n = by_name["count"], by_name["count" if length == order else "before"]
+                totals = np.array([times.sum(), (times > 0).sum(), n.sum(), *_times(n), (n > 2).sum()])
+                yield _rows([(length, -1 - number, [totals.tobytes()], write_array(folder, records))])
+                # A run that only stands before texts has no count of its own.
+                some = np.flatnonzero(n)
+                if length > 1 and len(some):
+                    columns, times, n = [c[some] for c in columns], times[some], n[some]
+                    none = np.zeros(len(n), np.uint8)
+                    yield _dealt(columns[1:], [times, none + 1, none, none, none, none], bits)
+                    yield _dealt(columns[:-1], [none, none, n, n == 1, n == 2, n > 2], bits)
+
+        return merged
+
+    rows = docs.select(F.col("text").cast("string")).mapInArrow(count, _DEALT)
+    for length in range(order, 0, -1):
+        rows = rows.repartition(1 << bits, "shard").sortWithinPartitions("shard").mapInArrow(merge(length), _DEALT)
     # A few numbers and a name for each shard come back.
-    made = merged.repartition(1 << bits, "shard").sortWithinPartitions("shard").mapInArrow(merge_words, "shard int, data binary, name string").collect()
-    numbers = {r["shard"]: np.frombuffer(r["data"], np.int64) for r in made}
-    times = sum((n for s, n in numbers.items() if s < 0), np.zeros(4, np.int64))
-    total = sum((n for s, n in numbers.items() if s >= 0), np.zeros(8, np.int64))
-    low = discounts(total[3:7])
-    return KneserNey(
-        folder, bits, {-1 - r["shard"]: r["name"] for r in made if r["shard"] < 0}, {r["shard"]: r["name"] for r in made if r["shard"] >= 0},
-        int(total[0]), int(total[1]), int(total[2]), discounts(times), low, float(low[1] * total[3] + low[2] * total[4] + low[3] * total[7]),
-    )
-
-
-def _columns(records: np.ndarray) -> bytes:
-    """Records column by column, where most counts are alike and so compress well."""
-    return b"".join(np.ascontiguousarray(records[f]).tobytes() for f in _WORDS.names)
-
-
-def _records(data: bytes) -> np.ndarray:
-    columns = np.frombuffer(data, np.uint64).reshape(len(_WORDS.names), -1)
-    out = np.empty(columns.shape[1], _WORDS)
-    for field, column in zip(_WORDS.names, columns):
-        out[field] = column.view(_WORDS[field])
-    return out
+    shards: list[dict[int, str]] = [{} for _ in range(order)]
+    totals = np.zeros((order, 8), np.int64)
+    for r in rows.collect():
+        shards[r["level"] - 1][-1 - r["shard"]] = r["name"]
+        totals[r["level"] - 1] += np.frombuffer(r["data"][0], np.int64)
+    found = [discounts(t[3:7]) for t in totals]
+    words, low = totals[0], found[0]
+    return KneserNey(folder, bits, shards, int(words[0]), int(words[1]), int(words[2]), found, float(low[1] * words[3] + low[2] * words[4] + low[3] * words[7]))
 
 
 def log_probabilities(docs: DataFrame, model: KneserNey) -> DataFrame:

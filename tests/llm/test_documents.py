@@ -161,6 +161,23 @@ def test_language_model_beats_word_counts(spark, none):
     assert log_probabilities(none, train_model(none)).count() == 0
 
 
+def test_language_model_uses_more_than_one_word_before(spark):
+    rng = random.Random(6)
+
+    def text(right: bool) -> str:
+        """Each word follows from the two before it; the pairs of words alone are all as usual."""
+        out = [rng.randrange(6), rng.randrange(6)]
+        while len(out) < 60:
+            out.append((out[-1] + out[-2]) % 6 if right else rng.randrange(6))
+        return " ".join(f"w{x}" for x in out)
+
+    docs = spark.createDataFrame([(text(True),) for _ in range(400)], "text string")
+    pair = spark.createDataFrame([(1, text(True)), (2, text(False))], "doc_id long, text string")
+    scores = {n: {r["doc_id"]: r["score"] for r in log_probabilities(pair, train_model(docs, n) if n else train_model(docs)).collect()} for n in (0, 2, 4)}
+    assert scores[0][1] > scores[0][2] + 30 and scores[4][1] > scores[4][2] + 30
+    assert scores[0][1] > scores[2][1] + 20
+
+
 def test_toxicity_learns_held_out_texts(spark, none):
     rng = random.Random(8)
     # Invented insults stand for toxic words.
