@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -151,18 +152,23 @@ def load_lines(lines: DataFrame, table: TransactionTable, rejects: RejectsTable,
 
 def load_csv_files(spark: SparkSession, path: str, table_root: str, now: dt.datetime | None = None,
                    earlier: DataFrame | None = None, on_invalid: str = "quarantine") -> L.LoadResult:
-    """Load the CSV files under ``path`` into the table at ``table_root``.
+    """Load the CSV files under ``path``, a folder or one file of any size, into the table at ``table_root``.
 
+    Files are read in splits, and quoted fields may run over several lines.
     Rejected records go to ``<table_root>_rejects`` and unusable lines to
     ``<table_root>_line_rejects``.
     """
-    from cardflow.sources.csv_files import read_csv_lines
+    from cardflow.sources.csv_files import read_csv_records
 
     now = now or dt.datetime.now(dt.timezone.utc)
     table = TransactionTable(spark, table_root)
     rejects = RejectsTable(spark, f"{table_root}_rejects")
     line_rejects = RejectsTable(spark, f"{table_root}_line_rejects")
-    return load_lines(read_csv_lines(spark, path), table, rejects, line_rejects, now, earlier, on_invalid)
+    lines = read_csv_records(spark, path).persist(StorageLevel.DISK_ONLY)
+    try:
+        return load_lines(lines, table, rejects, line_rejects, now, earlier, on_invalid)
+    finally:
+        lines.unpersist()
 
 
 def run_file_ingest(spark: SparkSession, folder: str, now: dt.datetime = S.DEFAULT_NOW, run_dir: str | None = None):

@@ -1,12 +1,16 @@
+import csv
 import datetime as dt
+import io
 import os
+import random
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from cardflow.plans.csv_jobs import load_csv_files
 from cardflow.sinks.table import TransactionTable
-from cardflow.sources.csv_files import read_csv_lines
+from cardflow.sources.csv_files import read_csv_records
 
 NOW = dt.datetime(2024, 6, 11, tzinfo=dt.timezone.utc)
 
@@ -33,12 +37,57 @@ def write_files():
 
 
 def test_read_lines_keeps_numbers(spark):
-    lines = read_csv_lines(spark, write_files()).collect()
+    lines = read_csv_records(spark, write_files()).collect()
     by = {(r.src_file, r.line_no): r.line for r in lines}
     assert len(lines) == 3 + 4 + 2
     assert by[("b.csv", 4)] == '"unclosed,NY\r'
 
 
+# Made-up records: line breaks, commas and doubled quotes inside quotes, stray quotes outside, CRLF, and one left open.
+ODD_RECORDS = [
+    "id,text", "1,plain", '2,"two\nlines"', '3,"a ""quoted""\n\n, word\r\n"\r', '4,5" pipe', '5,"closed" then "more', "", '6,"""\n"""',
+    '7,"\nid,text\n1,plain\n"', '8,x","y\nz"', *(f"{i},row {i}" for i in range(9, 60)), '60,"' + "long\n" * 400 + '"', "61,é", '62,"never closed', "63,in it",
+]
+
+
+@pytest.mark.parametrize("split_bytes", [7, 50, 333, 1 << 27])
+def test_cuts_of_a_file_never_matter(spark, split_bytes):
+    d = tempfile.mkdtemp(prefix="csvsplits-")
+    for name in ("one.csv", "two.csv"):
+        with open(os.path.join(d, name), "w", newline="") as f:
+            f.write("\n".join(ODD_RECORDS) + ("\n" if name == "one.csv" else ""))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    try:
+        records = read_csv_records(spark, d)
+        got = records.collect()
+        one = [tuple(r)[1:] for r in read_csv_records(spark, f"{d}/two.csv").collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    want, line_no = [], 1
+    for text in [*ODD_RECORDS[:-2], "\n".join(ODD_RECORDS[-2:])]:
+        want.append((line_no, text))
+        line_no += text.count("\n") + 1
+    for name in ("one.csv", "two.csv"):
+        assert sorted((r.line_no, r.line) for r in got if r.src_file == name) == want
+    assert sorted(one) == want
+
+
+def test_records_equal_those_of_pythons_reader(spark):
+    rng = random.Random(3)
+    rows = [["".join(rng.choices(['"', ",", "\n", "a", "é", " ", "\r\n"], k=rng.randint(0, 6))) for _ in range(3)] for _ in range(500)]
+    path = os.path.join(tempfile.mkdtemp(prefix="csvrandom-"), "random.csv")
+    with open(path, "w", newline="") as f:
+        csv.writer(f, lineterminator="\n", quoting=csv.QUOTE_ALL).writerows(rows)
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 500)
+    try:
+        records = sorted(tuple(r) for r in read_csv_records(spark, path).collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert [next(csv.reader(io.StringIO(line, newline=""))) for _, _, line in records] == rows
+
+
 def test_load_csv_files(spark):
     root = os.path.join(tempfile.mkdtemp(prefix="csvload-"), "transactions")
     result = load_csv_files(spark, write_files(), root, NOW)
