@@ -51,6 +51,13 @@ def epoch_seconds(col) -> Column:
     )
 
 
+def epoch_micros(col) -> Column:
+    """Microseconds from 1970-01-01 00:00:00 to a wall-clock time."""
+    c = _c(col)
+    fraction = F.pmod(F.extract(F.lit("SECOND"), c), F.lit(1)) * 1_000_000
+    return epoch_seconds(c) * 1_000_000 + fraction.cast("long")
+
+
 def from_epoch_seconds(secs) -> Column:
     """Wall-clock time ``secs`` whole seconds after 1970-01-01 00:00:00."""
     s = _c(secs).cast("long")

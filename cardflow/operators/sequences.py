@@ -10,7 +10,7 @@ partitioning the in-block window uses, so no extra shuffle of the rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -85,3 +85,57 @@ def previous_row(
     for c in carry:
         joined = joined.withColumn(f"{prefix}{c}", prev[f"_c_{c}"])
     return joined.drop("_blk", "_st", "_lag", "_before")
+
+
+def before(
+    df: DataFrame,
+    key: str,
+    at: str,
+    block_width: int,
+    within: int | None = None,
+    recent: Mapping[str, Column] | None = None,
+    totals: Mapping[str, Column] | None = None,
+    latest: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """What the rows of the same ``key`` with a strictly smaller ``at`` (a long) say about each row.
+
+    Adds the sums ``recent`` over rows at most ``within`` earlier, the sums
+    ``totals`` over all earlier rows, and the greatest ``latest`` of them
+    (structs that begin with ``at`` make that the last one). NULLs are left out;
+    without any value a sum or maximum is NULL. A NULL key has no earlier rows.
+
+    A sliding frame would add up its rows anew for each row. Here a row counts
+    from its own time and is taken off again when it is too old, as a second
+    event, so that running sums are enough. ``block_width``, in units of ``at``,
+    is the time that one task handles of a key at most.
+    """
+    recent, totals, latest = recent or {}, totals or {}, latest or {}
+    sums = [*recent, *totals]
+    rows = df.withColumns(
+        {"_at": F.col(at), "_row": F.lit(True), **{f"_v_{n}": c for n, c in {**recent, **totals, **latest}.items()}}
+    )
+    for name in recent:
+        rows = rows.withColumn(f"_n_{name}", F.col(f"_v_{name}").isNotNull().cast("long"))
+    events = rows
+    if recent:
+        gone = rows.where(F.col(key).isNotNull()).select(
+            key, (F.col("_at") + within).alias("_at"), F.lit(False).alias("_row"),
+            *[(-F.col(f"{p}_{n}")).alias(f"{p}_{n}") for n in recent for p in ("_v", "_n")],
+        )
+        events = rows.unionByName(gone, allowMissingColumns=True)
+    events = events.withColumn("_blk", F.floor(F.col("_at") / block_width))
+    aggregates = {f"_v_{n}": F.sum for n in sums} | {f"_n_{n}": F.sum for n in recent} | {f"_v_{n}": F.max for n in latest}
+    inside = Window.partitionBy(key, "_blk").orderBy("_at").rangeBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(key).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = events.where(F.col(key).isNotNull()).groupBy(key, "_blk").agg(*[f(c).alias(f"_b{c}") for c, f in aggregates.items()])
+    blocks = blocks.select(key, "_blk", *[f(f"_b{c}").over(earlier).alias(f"_b{c}") for c, f in aggregates.items()])
+    found = events.withColumns({f"_i{c}": f(c).over(inside) for c, f in aggregates.items()}).where("_row").join(blocks, [key, "_blk"], "left")
+
+    def whole(column: str) -> Column:
+        own, carried = F.col(f"_i{column}"), F.col(f"_b{column}")
+        return F.greatest(own, carried) if aggregates[column] is F.max else F.coalesce(own + carried, own, carried)
+
+    known = F.col(key).isNotNull()
+    out = {n: F.when(known & (whole(f"_n_{n}") > 0), whole(f"_v_{n}")) for n in recent}
+    out |= {n: F.when(known, whole(f"_v_{n}")) for n in (*totals, *latest)}
+    return found.select(*df.columns, *[c.alias(n) for n, c in out.items()])
