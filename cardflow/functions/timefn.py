@@ -68,6 +68,12 @@ def from_epoch_seconds(secs) -> Column:
     )
 
 
+def from_epoch_micros(micros) -> Column:
+    """Wall-clock time ``micros`` microseconds after 1970-01-01 00:00:00."""
+    seconds = _c(micros).cast("decimal(20,0)") / 1_000_000
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))
+
+
 def chunk_start(col, width_days: int = CHUNK_DAYS) -> Column:
     """First day of the ``width_days`` chunk holding ``col``; 1970-01-01 starts a chunk."""
     d = day_of(col)

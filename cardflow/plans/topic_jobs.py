@@ -272,10 +272,6 @@ def duplicate_id_report(spark: SparkSession, folder: str) -> DataFrame:
     return agg.where("_n >= 2").select("id", "in_stored", "csv_rows", "message_rows", "conflicting")
 
 
-def ingest_rejects(run: IngestRun) -> DataFrame:
-    return run.rejects.read().drop(LOAD_ID)
-
-
 def jdbc_sink_append(spark: SparkSession, folder: str, url: str | None = None, table: str = "transactions",
                      user: str | None = None, password: str | None = None, driver: str | None = None,
                      now: dt.datetime | None = S.DEFAULT_NOW) -> DataFrame:
