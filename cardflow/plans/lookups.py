@@ -9,9 +9,6 @@ every chunk would be listed and read.
 
 from __future__ import annotations
 
-import hashlib
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +17,7 @@ from cardflow.operators.topk import top_k, top_k_per_group
 from cardflow.schema import TABLE_COLUMNS
 from cardflow.session import shared_dir
 from cardflow.sinks import layout
-from cardflow.sinks.table import has_data
+from cardflow.sinks.table import is_complete
 from cardflow.sources import tables as S
 
 DEFAULT_IDS = [3, 8, 3000004, 2147483647]
@@ -80,18 +77,11 @@ def client_latest_transactions(spark: SparkSession, folder: str, k: int = 5) ->
 def clustered_table(spark: SparkSession, folder: str) -> str:
     """The stored table rewritten in the clustered layout, built once per input.
 
-    The layout lives under the shared folder, keyed by the input file's path,
-    size and modification time, so later range lookups reuse it.
+    The layout lives under the shared folder, keyed by the path, size and
+    time of every input file, so later range lookups reuse it.
     """
-    src = S.table_path(folder, S.STORED)
-    try:
-        st = os.stat(src)
-        stamp = f"{os.path.abspath(src)}:{st.st_size}:{st.st_mtime_ns}"
-    except OSError:
-        stamp = src
-    key = hashlib.sha1(stamp.encode()).hexdigest()[:16]
-    root = f"{shared_dir(spark)}/cardflow/clustered/{key}"
-    if not has_data(spark, root):
+    root = f"{shared_dir(spark)}/cardflow/clustered/{S.fingerprint(spark, folder, S.STORED)}"
+    if not is_complete(spark, root):
         layout.write_clustered(S.stored(spark, folder), root)
     return root
 

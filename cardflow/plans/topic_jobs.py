@@ -248,7 +248,6 @@ def late_arrival_report(spark: SparkSession, folder: str, lag_seconds: int = 864
 
 def duplicate_id_report(spark: SparkSession, folder: str) -> DataFrame:
     """Ids occurring more than once across stored table, CSV exports and topic."""
-    from cardflow.functions.parsing import amount_from_double
     from cardflow.plans.csv_jobs import normalise_csv_records
 
     keys = ["date", "amount", "client_id", "card_id", "merchant_id"]
@@ -259,15 +258,16 @@ def duplicate_id_report(spark: SparkSession, folder: str) -> DataFrame:
         F.col("id").cast("long").alias("id"), *keys, F.lit("csv").alias("src")
     )
     msg = decode(S.messages(spark, folder)).where(F.col("id").between(-2147483648, 2147483647))
-    amount, _ = amount_from_double("amount")
-    msg = msg.select("id", "date", amount.alias("amount"), "client_id", "card_id", "merchant_id", F.lit("message").alias("src"))
+    # Amounts too large for the table still differ from one another, and from none.
+    cents = F.when(~F.isnan("amount"), F.round(F.col("amount").try_cast("decimal(38,18)"), 2))
+    msg = msg.select("id", "date", cents.alias("amount"), "client_id", "card_id", "merchant_id", F.lit("message").alias("src"))
     occ = stored.unionByName(csv).unionByName(msg)
     agg = occ.groupBy("id").agg(
         F.count(F.lit(1)).alias("_n"),
         F.max(F.col("src") == "stored").alias("in_stored"),
         F.count(F.when(F.col("src") == "csv", 1)).alias("csv_rows"),
         F.count(F.when(F.col("src") == "message", 1)).alias("message_rows"),
-        (F.countDistinct(F.struct(*keys)) > 1).alias("conflicting"),
+        (F.min(F.struct(*keys)) != F.max(F.struct(*keys))).alias("conflicting"),
     )
     return agg.where("_n >= 2").select("id", "in_stored", "csv_rows", "message_rows", "conflicting")
 

@@ -1,29 +1,31 @@
 """Table layout jobs: the clustered rewrite and file compaction.
 
-Micro-batch appends leave many small files per chunk. ``compact`` rewrites
-the live version into a new one, range-partitioned on (chunk, client) so a
-busy chunk is split over several tasks and a quiet one shares a task, each
-chunk sorted by client then merchant; then it switches the table's pointer
-(see ``cardflow.sinks.versions``). Row content never changes.
+Micro-batch appends leave many small files per chunk. ``compact`` copies the
+live version and all finished loads into a new version, range-partitioned on
+(chunk, client) so a busy chunk is split over several tasks and a quiet one
+shares a task, each chunk sorted by client then merchant; then it switches the
+table's pointer (see ``cardflow.sinks.versions``). Row content never changes.
 """
 
 from __future__ import annotations
 
+import json
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardflow.schema import CHUNK_DAYS, TABLE_COLUMNS
-from cardflow.sinks.table import CHUNK, clustered
-from cardflow.sinks.versions import current_version, new_version_path, point_to
+from cardflow.sinks.table import CHUNK, HELD, PENDING, STORED_FILE_SCHEMA, TransactionTable, clustered
+from cardflow.sinks.versions import new_version_path, point_to, read_note, write_note
 
 # Target rows per file after compaction (about 128 MB of transactions).
 ROWS_PER_FILE = 2_000_000
 
 
 def read_table(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(current_version(spark, root))
+    return TransactionTable(spark, root).read_files()
 
 
 def write_clustered(rows: DataFrame, root: str, width_days: int = CHUNK_DAYS) -> None:
@@ -33,30 +35,36 @@ def write_clustered(rows: DataFrame, root: str, width_days: int = CHUNK_DAYS) ->
 
 
 def compact(spark: SparkSession, root: str, rows_per_file: int = ROWS_PER_FILE) -> str:
-    """Rewrite the live version into fewer, sorted files per chunk; returns the new folder.
+    """Copy the live version and the loads finished since into fewer, sorted files per chunk; returns the new folder.
 
-    Files that appends add meanwhile are carried over before the switch. If
-    another compaction switched first, this one fails and changes nothing.
+    Rows may arrive at any time: the new version notes which loads it holds,
+    and readers add all others. If another compaction switched first, this one
+    fails and changes nothing.
     """
-    source = current_version(spark, root)
-    live = spark.read.parquet(source)
-    seen = set(live.inputFiles())
-    tasks = max(1, math.ceil(live.count() / rows_per_file))
+    table = TransactionTable(spark, root)
+    source = table.live()
+    # A retry may still add rows to the load that is pending.
+    pending = table.load_path(read_note(spark, root, PENDING)).rsplit("/", 1)[1]
+    old, waiting = table.live_paths()
+    loads = [x for x in table.loads(finished=True) if x in set(waiting) and x != pending]
+    reader = spark.read.schema(STORED_FILE_SCHEMA)
+    parts = [reader.parquet(old)] if old else []
+    parts += [reader.option("basePath", root).parquet(*(f"{root}/{x}" for x in loads))] if loads else []
+    if not parts:
+        return source
+    rows = reduce(DataFrame.unionByName, parts)
+    tasks = max(1, math.ceil(rows.count() / rows_per_file))
     name, target = new_version_path(root)
-    cols = [c for c in live.columns if c != CHUNK]
     (
-        live.select(*cols, CHUNK)
-        .repartitionByRange(tasks, CHUNK, "client_id")
+        rows.repartitionByRange(tasks, CHUNK, "client_id")
         .sortWithinPartitions(CHUNK, "client_id", "merchant_id", "date")
         .write.option("maxRecordsPerFile", rows_per_file)
         .partitionBy(CHUNK)
         .parquet(target)
     )
-    while late := sorted(set(spark.read.parquet(source).inputFiles()) - seen):
-        arrived = spark.read.option("basePath", source).schema(live.schema).parquet(*late)
-        arrived.select(*cols, CHUNK).write.mode("append").partitionBy(CHUNK).parquet(target)
-        seen.update(late)
-    if current_version(spark, root) != source:
+    held = json.loads(read_note(spark, old, HELD)) if old else []
+    write_note(spark, target, HELD, json.dumps(held + loads))
+    if table.live() != source:
         raise RuntimeError(f"{root} was compacted by another job meanwhile; its version stays live")
     point_to(spark, root, name)
     return target

@@ -1,15 +1,17 @@
 """The stored transaction table and its rejects table, as Parquet folders.
 
-Layout: ``<root>/chunk_start=<yyyy-MM-dd>/part-*.parquet``. ``chunk_start`` is
-the 7-day chunk of ``date`` (1970-01-01 starts a chunk), so a time-range scan
-prunes whole folders. Within a chunk rows are sorted by ``client_id`` then
-``merchant_id``, so Parquet row-group statistics skip most of a chunk for
-client and merchant lookups.
-
-Every row also carries ``load_id``, the load or micro-batch that wrote it.
-A retried load recognises its own earlier output by that column and neither
-re-writes it nor counts it as a duplicate, which makes appends replay-safe
-without deleting anything.
+Layout: ``<root>/load_id=<load>/chunk_start=<yyyy-MM-dd>/part-*.parquet``.
+``load_id`` names the load or micro-batch that wrote a row. A retried load
+looks into its own folder and writes only what is missing, which makes appends
+replay-safe without deleting anything. ``chunk_start`` is the 7-day chunk of
+``date`` (1970-01-01 starts a chunk), so a time-range scan prunes whole folders.
+Within a chunk rows are sorted by ``client_id`` then ``merchant_id``, so Parquet
+row-group statistics skip most of a chunk for client and merchant lookups.
+
+Compaction copies finished loads into a version with fewer files and notes
+which ones it holds. Readers take the live version and all loads that it does
+not hold, so rows that arrive at any moment are read once. Loads stay where
+they are; a stream or a catalog table over the root never sees a version.
 
 An append writes rows first and their ids to the id index after. The file
 ``_PENDING`` names the load in between; whoever probes for taken ids next
@@ -19,7 +21,10 @@ to one table run one after another.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
+from functools import reduce
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,6 +38,7 @@ LOAD_ID = "load_id"
 CHUNK = "chunk_start"
 ID_BLOCK = "id_block"
 PENDING = "_PENDING"
+HELD = "_LOADS"
 
 # Ids per block of the id index; transaction ids mostly grow with time, so a
 # micro-batch's ids fall into a few blocks.
@@ -55,6 +61,11 @@ def has_data(spark: SparkSession, path: str) -> bool:
     return _exists(spark, f"{path}/_SUCCESS") or (_exists(spark, path) and has_parquet(spark, path))
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark write to ``path`` has finished."""
+    return _exists(spark, f"{path}/_SUCCESS")
+
+
 def has_parquet(spark: SparkSession, path: str) -> bool:
     """Whether any Parquet file lies under ``path`` (a recursive listing)."""
     if not _exists(spark, path):
@@ -89,33 +100,57 @@ class TransactionTable:
     width_days: int = CHUNK_DAYS
 
     def live(self) -> str:
-        """Folder of the live version (see ``cardflow.sinks.versions``)."""
+        """Folder of the live version; the root before the first compaction (see ``cardflow.sinks.versions``)."""
         return current_version(self.spark, self.root)
 
+    def load_path(self, load_id: str) -> str:
+        return f"{self.root}/{LOAD_ID}={quote(load_id, safe='')}"
+
+    def loads(self, finished: bool = False) -> list[str]:
+        """Folder names of all loads, or of those whose first write has ended."""
+        jvm = self.spark.sparkContext._jvm
+        pattern = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{LOAD_ID}=*{'/_SUCCESS' if finished else ''}")
+        found = pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+        return sorted((f.getPath().getParent() if finished else f.getPath()).getName() for f in found or [])
+
     def exists(self) -> bool:
-        return has_data(self.spark, self.live())
+        return bool(self.loads())
+
+    def live_paths(self) -> tuple[str | None, list[str]]:
+        """The live version, if there is one, and the loads that it does not hold."""
+        version = self.live()
+        if version == self.root:
+            return None, self.loads()
+        held = set(json.loads(read_note(self.spark, version, HELD)))
+        return version, [x for x in self.loads() if x not in held]
 
     def read_files(self) -> DataFrame:
         """All columns on disk: the 14 table columns, ``load_id`` and ``chunk_start``."""
-        if not self.exists():
-            return self.spark.createDataFrame([], STORED_FILE_SCHEMA)
-        return self.spark.read.schema(STORED_FILE_SCHEMA).parquet(self.live())
+        version, loads = self.live_paths()
+        reader = self.spark.read.schema(STORED_FILE_SCHEMA)
+        parts = [reader.parquet(version)] if version else []
+        if loads:
+            parts.append(reader.option("basePath", self.root).parquet(*(f"{self.root}/{x}" for x in loads)))
+        return reduce(DataFrame.unionByName, parts) if parts else self.spark.createDataFrame([], STORED_FILE_SCHEMA)
 
     def read(self) -> DataFrame:
         """The 14 table columns plus ``chunk_start``."""
         return self.read_files().select(*TABLE_COLUMNS, CHUNK)
 
     def register(self, name: str) -> None:
-        """Register the live version in the session catalog as table ``name`` (partitioned by chunk)."""
+        """Register the table in the session catalog as ``name``, partitioned by load and chunk."""
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in STORED_FILE_SCHEMA.fields)
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet PARTITIONED BY ({CHUNK}) "
-            f"LOCATION '{self.live()}'"
+            f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet PARTITIONED BY ({LOAD_ID}, {CHUNK}) "
+            f"LOCATION '{self.root}'"
         )
         self.spark.sql(f"MSCK REPAIR TABLE {name}")
 
     def rows_of_load(self, load_id: str) -> DataFrame:
-        return self.read_files().where(F.col(LOAD_ID) == load_id).select(*TABLE_COLUMNS)
+        """The rows that ``load_id`` has written, from its own folder."""
+        if not has_parquet(self.spark, self.load_path(load_id)):
+            return self.spark.createDataFrame([], TABLE_SCHEMA)
+        return self.spark.read.schema(STORED_FILE_SCHEMA).parquet(self.load_path(load_id)).select(*TABLE_COLUMNS)
 
     @property
     def id_index(self) -> str:
@@ -137,10 +172,10 @@ class TransactionTable:
 
     def append(self, rows: DataFrame, load_id: str) -> None:
         """Append table rows (14 columns) written by ``load_id``, then their ids to the index."""
-        out = rows.select(*TABLE_COLUMNS).withColumn(LOAD_ID, F.lit(load_id))
+        out = rows.select(*TABLE_COLUMNS)
         write_note(self.spark, self.root, PENDING, load_id)
-        clustered(out, self.width_days).write.mode("append").partitionBy(CHUNK).parquet(self.live())
-        self._index(out)
+        clustered(out, self.width_days).write.mode("append").partitionBy(CHUNK).parquet(self.load_path(load_id))
+        self._index(out.withColumn(LOAD_ID, F.lit(load_id)))
         write_note(self.spark, self.root, PENDING, "")
 
     def finish_interrupted(self) -> None:
@@ -148,7 +183,7 @@ class TransactionTable:
         load_id = read_note(self.spark, self.root, PENDING)
         if not load_id:
             return
-        rows = self.read_files().where(F.col(LOAD_ID) == load_id)
+        rows = self.rows_of_load(load_id).withColumn(LOAD_ID, F.lit(load_id))
         if has_data(self.spark, self.id_index):
             indexed = self.spark.read.parquet(self.id_index).where(F.col(LOAD_ID) == load_id).select("id")
             rows = rows.join(indexed, "id", "left_anti")

@@ -1,8 +1,8 @@
 """Table versions behind a pointer file.
 
-A table folder may hold versions ``<root>/_versions/<name>/`` and a pointer
-file ``<root>/_CURRENT`` naming the live one; without a pointer the folder
-itself is live. Replacing the pointer is one small-file rename, so every
+A folder may hold versions ``<root>/_versions/<name>/`` and a pointer file
+``<root>/_CURRENT`` naming the live one; without a pointer the folder itself
+is live. Replacing the pointer is one small-file rename, so every
 reader that resolves it afterwards reads only the new version's files, and
 readers that resolved it before keep reading the old ones. Paths starting
 with ``_`` are hidden from Spark's file listing, so a plain read of the root

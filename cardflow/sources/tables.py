@@ -7,6 +7,7 @@ columns they need, so scans read only those columns.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,6 +29,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def fingerprint(spark: SparkSession, folder: str, *names: str) -> str:
+    """A short text that changes whenever a file of the named tables does, wherever they are stored."""
+    seen = []
+    for name in names:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(folder, name))
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        files = fs.listFiles(path, True)
+        while files.hasNext():
+            f = files.next()
+            seen.append(f"{f.getPath()}:{f.getLen()}:{f.getModificationTime()}")
+    return hashlib.sha1("|".join(sorted(seen)).encode()).hexdigest()[:16]
+
+
 def stored(spark: SparkSession, folder: str) -> DataFrame:
     """The stored transaction table (14 columns)."""
     return read_table(spark, folder, STORED)

@@ -5,10 +5,13 @@ import datetime as dt
 import pytest
 
 from cardflow.plans import csv_load as L
+from cardflow.plans import lookups, topic_jobs
 from cardflow.schema import RECORD_FIELDS
 from cardflow.session import new_run_dir
 from cardflow.sinks import layout
 from cardflow.sinks.table import RejectsTable, TransactionTable
+from cardflow.streaming.aggregates import VelocityAlerts
+from cardflow.streaming.sinks import ChangelogSink
 
 NOW = dt.datetime(2024, 6, 11, tzinfo=dt.timezone.utc)
 
@@ -64,16 +67,52 @@ def test_id_stored_here_and_elsewhere_gives_one_reject(spark, target):
     assert (again.stored_count, again.rejected_count) == (0, 1)
 
 
-def test_rows_appended_during_compaction_stay(spark, target, monkeypatch):
+@pytest.mark.parametrize("moment", ["new_version_path", "point_to"])
+def test_rows_appended_during_compaction_stay(spark, target, monkeypatch, moment):
     table, rejects = target
     L.load_records(exports(spark, ["1", "2"]), table, rejects, NOW)
-    new_path = layout.new_version_path
+    step = getattr(layout, moment)
 
-    def append_meanwhile(root):
+    def append_meanwhile(*args):
         L.load_records(exports(spark, ["3"]), table, rejects, NOW)
-        return new_path(root)
+        return step(*args)
 
-    monkeypatch.setattr(layout, "new_version_path", append_meanwhile)
+    monkeypatch.setattr(layout, moment, append_meanwhile)
     layout.compact(spark, table.root)
+    monkeypatch.undo()
     assert table.live() != table.root
     assert sorted(r.id for r in table.read().collect()) == [1, 2, 3]
+    L.load_records(exports(spark, ["4", "3"]), table, rejects, NOW)
+    layout.compact(spark, table.root)
+    assert sorted(r.id for r in table.read().collect()) == [1, 2, 3, 4]
+    assert table.live_paths()[1] == []
+
+
+def test_range_lookup_follows_its_input(spark, odd, tmp_path):
+    table = f"file://{tmp_path}/txn_stored.parquet"
+    rows = spark.read.parquet(f"{odd}/txn_stored.parquet")
+    for part in (rows, rows.where("id % 2 = 0")):
+        part.write.mode("overwrite").parquet(table)
+        got = lookups.time_range_scan(spark, f"file://{tmp_path}", "2000-01-01 00:00:00", "2100-01-01 00:00:00")
+        assert got.count() == part.count()
+
+
+def test_velocity_alerts_count_a_repeated_batch_once(spark):
+    folder = new_run_dir(spark, "velocity")
+    alerts = ChangelogSink(spark, f"{folder}/alerts")
+    body = VelocityAlerts(spark, f"{folder}/seen", alerts, n=3)
+    at = [dt.datetime(2024, 1, 1, 10, m) for m in range(4)]
+    batch = [spark.createDataFrame([(i, "c", at[i])], "id int, card_id string, date timestamp_ntz") for i in range(3)]
+    for i in (0, 0, 0, 1, 1, 2, 2):
+        body(batch[i], i)
+    assert [(r.id, r.txn_in_window) for r in alerts.read().collect()] == [(2, 3)]
+
+
+def test_amounts_beyond_the_table_are_not_alike(spark, tmp_path, odd):
+    # Made-up messages: one id with two amounts, both too large to be stored.
+    value = '{"id": 77, "date": "2024-01-01 00:00:00", "client_id": "1", "card_id": "2", "amount": %s, "use_chip": true, "merchant_id": "3"}'
+    rows = [(None, bytearray((value % x).encode()), "t", 0, i, NOW) for i, x in enumerate(["1000000000", "2000000000"])]
+    spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long, timestamp timestamp").write.parquet(f"{tmp_path}/txn_messages.parquet")
+    for name in ("txn_csv_rows", "txn_stored"):
+        spark.read.parquet(f"{odd}/{name}.parquet").limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert [tuple(r) for r in topic_jobs.duplicate_id_report(spark, str(tmp_path)).collect()] == [(77, False, 0, 2, True)]
