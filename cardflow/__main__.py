@@ -1,19 +1,25 @@
 """Command line for the jobs a team schedules.
 
-    python -m cardflow load-csv   --input DIR --table ROOT [--stored PARQUET] [--on-invalid fail]
+    python -m cardflow load-csv   --input PATH --table ROOT [--stored PARQUET] [--on-invalid fail]
     python -m cardflow ingest     --table ROOT --checkpoint DIR (--kafka SERVERS --topic NAME | --topic-dir DIR)
                                   [--max-per-batch N] [--once] [--skip-failed-batches]
+                                  [--jdbc-url URL [--jdbc-table NAME] [--jdbc-driver CLASS] [--jdbc-user NAME]]
+    python -m cardflow publish    --input PATH --rejects DIR (--kafka SERVERS --topic NAME | --topic-dir DIR)
+    python -m cardflow import     --table ROOT --jdbc-url URL [--jdbc-table NAME] [--jdbc-driver CLASS] [--jdbc-user NAME]
+                                  [--zone ZONE]
     python -m cardflow compact    --table ROOT
     python -m cardflow report     --tables DIR --name hourly_volume --output DIR
 
 The session comes from ``spark-submit`` (master, resources and
-``spark.checkpoint.dir`` are deployment settings).
+``spark.checkpoint.dir`` are deployment settings). A database password is read
+from the environment variable ``JDBC_PASSWORD``.
 """
 
 from __future__ import annotations
 
 import argparse
 import json
+import os
 import sys
 
 from pyspark.sql import SparkSession
@@ -34,6 +40,35 @@ def load_csv(args) -> dict:
     return {"load_id": r.load_id, "stored": r.stored_count, "rejected": r.rejected_count}
 
 
+def _jdbc_table(spark: SparkSession, args):
+    from cardflow.sinks.jdbc import JdbcTable
+
+    options = {"stringtype": "unspecified"} if args.jdbc_url.startswith("jdbc:postgresql:") else {}
+    return JdbcTable(spark, args.jdbc_url, args.jdbc_table, args.jdbc_user, os.environ.get("JDBC_PASSWORD"), args.jdbc_driver, options)
+
+
+def publish(args) -> dict:
+    from cardflow.plans.publish import publish_csv_files
+    from cardflow.sources.topic import publish_kafka, write_topic
+
+    def send(messages):
+        if args.kafka:
+            publish_kafka(messages, args.kafka, args.topic)
+        else:
+            write_topic(messages, args.topic_dir)
+
+    return publish_csv_files(_session(), args.input, send, args.rejects)
+
+
+def import_table(args) -> dict:
+    from cardflow.plans.table_import import import_table
+    from cardflow.sinks.table import TransactionTable
+
+    spark = _session()
+    result = import_table(_jdbc_table(spark, args), TransactionTable(spark, args.table), args.zone)
+    return {"source_rows": result.source_rows, "written": result.written}
+
+
 def ingest(args) -> dict:
     from cardflow.sinks.table import RejectsTable, TransactionTable
     from cardflow.sources.topic import read_kafka_stream, read_topic_stream
@@ -53,6 +88,10 @@ def ingest(args) -> dict:
         earlier=earlier,
         on_error="skip" if args.skip_failed_batches else "raise",
     )
+    if args.jdbc_url:
+        mirror = _jdbc_table(spark, args)
+        mirror.create_if_absent()
+        job.mirrors.append(mirror)
     trigger = {"availableNow": True} if args.once else None
     query = job.start(source, args.checkpoint, trigger=trigger)
     if args.once:
@@ -80,6 +119,13 @@ def report(args) -> dict:
     raise SystemExit(f"unknown report {args.name!r}")
 
 
+def _add_jdbc(parser: argparse.ArgumentParser, required: bool = False) -> None:
+    parser.add_argument("--jdbc-url", required=required)
+    parser.add_argument("--jdbc-table", default="transactions")
+    parser.add_argument("--jdbc-driver")
+    parser.add_argument("--jdbc-user")
+
+
 def main(argv: list[str] | None = None) -> None:
     p = argparse.ArgumentParser(prog="cardflow")
     sub = p.add_subparsers(dest="command", required=True)
@@ -99,7 +145,20 @@ def main(argv: list[str] | None = None) -> None:
     b.add_argument("--max-per-batch", type=int)
     b.add_argument("--once", action="store_true")
     b.add_argument("--skip-failed-batches", action="store_true")
+    _add_jdbc(b)
     b.set_defaults(run=ingest)
+    e = sub.add_parser("publish")
+    e.add_argument("--input", required=True)
+    e.add_argument("--rejects", required=True)
+    e.add_argument("--kafka")
+    e.add_argument("--topic")
+    e.add_argument("--topic-dir")
+    e.set_defaults(run=publish)
+    f = sub.add_parser("import")
+    f.add_argument("--table", required=True)
+    f.add_argument("--zone", default="UTC")
+    _add_jdbc(f, required=True)
+    f.set_defaults(run=import_table)
     c = sub.add_parser("compact")
     c.add_argument("--table", required=True)
     c.set_defaults(run=compact)

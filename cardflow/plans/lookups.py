@@ -107,3 +107,8 @@ def clustered_table_write(spark: SparkSession, folder: str) -> DataFrame:
     root = new_run_dir(spark, "clustered_table_write")
     layout.write_clustered(S.stored(spark, folder), root)
     return layout.table_rows(spark.read.parquet(root))
+
+
+def chunk_file_report(spark: SparkSession, folder: str, target_bytes: int = layout.TARGET_BYTES) -> DataFrame:
+    """File count and sizes of each chunk of the clustered table, to decide when to compact it."""
+    return layout.file_report([spark.read.parquet(clustered_table(spark, folder))], target_bytes)

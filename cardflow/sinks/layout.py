@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import math
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,7 @@ from cardflow.sinks.versions import new_version_path, point_to, read_note, write
 
 # Target rows per file after compaction (about 128 MB of transactions).
 ROWS_PER_FILE = 2_000_000
+TARGET_BYTES = 128 * 1024 * 1024
 
 
 def read_table(spark: SparkSession, root: str) -> DataFrame:
@@ -31,7 +33,8 @@ def read_table(spark: SparkSession, root: str) -> DataFrame:
 def write_clustered(rows: DataFrame, root: str, width_days: int = CHUNK_DAYS) -> None:
     """Write table rows partitioned by 7-day chunk, sorted by client then merchant."""
     out = rows.drop(CHUNK) if CHUNK in rows.columns else rows
-    clustered(out, width_days).write.mode("overwrite").partitionBy(CHUNK).parquet(root)
+    # Static overwriting leaves a mark at the root when the whole table is written.
+    clustered(out, width_days).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(CHUNK).parquet(root)
 
 
 def compact(spark: SparkSession, root: str, rows_per_file: int = ROWS_PER_FILE) -> str:
@@ -70,6 +73,22 @@ def compact(spark: SparkSession, root: str, rows_per_file: int = ROWS_PER_FILE)
     return target
 
 
+def file_report(parts: Sequence[DataFrame], target_bytes: int = TARGET_BYTES) -> DataFrame:
+    """Rows, files and file sizes of each chunk, and whether ``compact`` could do with fewer files.
+
+    ``parts`` are direct reads of the table's files (``TransactionTable.parts``).
+    Only file metadata and row counts are read, and nothing is written.
+    """
+    files = reduce(DataFrame.unionByName, [
+        p.groupBy(CHUNK, F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("bytes")).agg(F.count("*").alias("n")) for p in parts
+    ])
+    chunks = files.groupBy(CHUNK).agg(
+        F.sum("n").alias("rows"), F.count("*").alias("files"), F.sum("bytes").alias("total_bytes"),
+        F.min("bytes").alias("min_file_bytes"), F.max("bytes").alias("max_file_bytes"),
+    )
+    return chunks.withColumn("compact", F.col("files") > F.ceil(F.col("total_bytes") / target_bytes))
+
+
 def count_files(spark: SparkSession, path: str) -> int:
     """Parquet files under ``path`` (hidden folders included)."""
     jvm = spark.sparkContext._jvm

@@ -124,14 +124,18 @@ class TransactionTable:
         held = set(json.loads(read_note(self.spark, version, HELD)))
         return version, [x for x in self.loads() if x not in held]
 
-    def read_files(self) -> DataFrame:
-        """All columns on disk: the 14 table columns, ``load_id`` and ``chunk_start``."""
+    def parts(self) -> list[DataFrame]:
+        """The files that readers of the table read: those of the live version, and of later loads."""
         version, loads = self.live_paths()
         reader = self.spark.read.schema(STORED_FILE_SCHEMA)
-        parts = [reader.parquet(version)] if version else []
+        found = [reader.parquet(version)] if version else []
         if loads:
-            parts.append(reader.option("basePath", self.root).parquet(*(f"{self.root}/{x}" for x in loads)))
-        return reduce(DataFrame.unionByName, parts) if parts else self.spark.createDataFrame([], STORED_FILE_SCHEMA)
+            found.append(reader.option("basePath", self.root).parquet(*(f"{self.root}/{x}" for x in loads)))
+        return found
+
+    def read_files(self) -> DataFrame:
+        """All columns on disk: the 14 table columns, ``load_id`` and ``chunk_start``."""
+        return reduce(DataFrame.unionByName, self.parts() or [self.spark.createDataFrame([], STORED_FILE_SCHEMA)])
 
     def read(self) -> DataFrame:
         """The 14 table columns plus ``chunk_start``."""
