@@ -10,7 +10,7 @@ from cardflow.schema import RECORD_FIELDS
 from cardflow.session import new_run_dir
 from cardflow.sinks import layout
 from cardflow.sinks.table import RejectsTable, TransactionTable
-from cardflow.streaming.aggregates import VelocityAlerts
+from cardflow.streaming.aggregates import FirstArrivals, VelocityAlerts
 from cardflow.streaming.sinks import ChangelogSink
 
 NOW = dt.datetime(2024, 6, 11, tzinfo=dt.timezone.utc)
@@ -116,3 +116,12 @@ def test_amounts_beyond_the_table_are_not_alike(spark, tmp_path, odd):
     for name in ("txn_csv_rows", "txn_stored"):
         spark.read.parquet(f"{odd}/{name}.parquet").limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
     assert [tuple(r) for r in topic_jobs.duplicate_id_report(spark, str(tmp_path)).collect()] == [(77, False, 0, 2, True)]
+
+
+def test_first_arrivals_survive_repeated_batches(spark):
+    sink = ChangelogSink(spark, f"{new_run_dir(spark, 'first')}/out")
+    body = FirstArrivals(spark, sink, spark.createDataFrame([(9,)], "id long"))
+    batches = [[(1, 0, 5), (1, 0, 4), (9, 0, 1)], [(1, 0, 1), (2, 1, 7)], [(2, 0, 0), (9, 0, 2)]]
+    for i in (0, 0, 1, 1, 2, 2):
+        body(spark.createDataFrame(batches[i], "id long, partition int, offset long"), i)
+    assert sorted(tuple(r)[:3] for r in sink.read().collect()) == [(1, 0, 4), (2, 1, 7)]
