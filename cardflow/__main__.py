@@ -114,7 +114,7 @@ def report(args) -> dict:
     for module in ("analytics", "estimates", "lookups", "models", "topic_jobs", "csv_jobs"):
         fn = getattr(importlib.import_module(f"cardflow.plans.{module}"), args.name, None)
         if fn is not None:
-            fn(spark, args.tables).write.mode("overwrite").parquet(args.output)
+            fn(spark, args.tables).write.parquet(args.output)
             return {"report": args.name, "output": args.output}
     raise SystemExit(f"unknown report {args.name!r}")
 

@@ -9,6 +9,8 @@ every chunk would be listed and read.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from cardflow.operators.topk import top_k, top_k_per_group
 from cardflow.schema import TABLE_COLUMNS
 from cardflow.session import shared_dir
 from cardflow.sinks import layout
-from cardflow.sinks.table import is_complete
+from cardflow.sinks.table import complete_folder
 from cardflow.sources import tables as S
 
 DEFAULT_IDS = [3, 8, 3000004, 2147483647]
@@ -78,11 +80,15 @@ def clustered_table(spark: SparkSession, folder: str) -> str:
     """The stored table rewritten in the clustered layout, built once per input.
 
     The layout lives under the shared folder, keyed by the path, size and
-    time of every input file, so later range lookups reuse it.
+    time of every input file, so later range lookups reuse it. Each attempt to
+    write it has a folder of its own, so one that broke off is not in the way.
     """
-    root = f"{shared_dir(spark)}/cardflow/clustered/{S.fingerprint(spark, folder, S.STORED)}"
-    if not is_complete(spark, root):
-        layout.write_clustered(S.stored(spark, folder), root)
+    attempts = f"{shared_dir(spark)}/cardflow/clustered/{S.fingerprint(spark, folder, S.STORED)}"
+    done = complete_folder(spark, attempts)
+    if done:
+        return done
+    root = f"{attempts}/{uuid.uuid4().hex}"
+    layout.write_clustered(S.stored(spark, folder), root)
     return root
 
 

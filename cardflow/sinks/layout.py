@@ -31,10 +31,9 @@ def read_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_clustered(rows: DataFrame, root: str, width_days: int = CHUNK_DAYS) -> None:
-    """Write table rows partitioned by 7-day chunk, sorted by client then merchant."""
+    """Write table rows to the new folder ``root``, partitioned by 7-day chunk, sorted by client then merchant."""
     out = rows.drop(CHUNK) if CHUNK in rows.columns else rows
-    # Static overwriting leaves a mark at the root when the whole table is written.
-    clustered(out, width_days).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(CHUNK).parquet(root)
+    clustered(out, width_days).write.partitionBy(CHUNK).parquet(root)
 
 
 def compact(spark: SparkSession, root: str, rows_per_file: int = ROWS_PER_FILE) -> str:

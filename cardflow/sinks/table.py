@@ -66,6 +66,13 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return _exists(spark, f"{path}/_SUCCESS")
 
 
+def complete_folder(spark: SparkSession, parent: str) -> str | None:
+    """A folder in ``parent`` to which a Spark write has finished."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{parent}/*/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return f"{parent}/{found[0].getPath().getParent().getName()}" if found else None
+
+
 def has_parquet(spark: SparkSession, path: str) -> bool:
     """Whether any Parquet file lies under ``path`` (a recursive listing)."""
     if not _exists(spark, path):
