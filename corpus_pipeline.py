@@ -3,6 +3,11 @@
 Each stage takes all rows that the one before it kept and returns a DataFrame.
 ``run`` writes every stage's result as Parquet under the shared folder and
 reads it again, so a lost executor costs one stage at most.
+
+Documents with a null or empty text pass every stage and end as an end token
+alone. Rows count each for itself, also without doc_id or with one that repeats;
+only rows that repeat both doc_id and text become one, among near duplicates.
+An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -33,7 +38,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates, and all others."""
+    """One document of each group of near duplicates, copies included, and all others."""
     rows = _by_row(docs)
     groups = similar_documents(rows.select(F.col("_row").alias("doc_id"), "text"))
     dropped = saved(groups.where("doc_id != component_id").select(F.col("doc_id").alias("_row")).distinct(), "near-duplicates")
