@@ -1,10 +1,10 @@
 """Approximate reports, sampling and identity grouping over the stored table.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``) at 1%
-relative standard error, so the 5% bound is five standard errors; quantiles
-use Spark's Greenwald-Khanna sketch (``percentile_approx``) at accuracy
-10,000 (rank error 0.01%). Both are mergeable, so they aggregate partially
-per task and a hot merchant never sits in one task.
+Distinct counts use HyperLogLog sketches at 0.8% relative standard error, so
+the 5% bound is six standard errors; quantiles use Spark's Greenwald-Khanna
+sketch (``percentile_approx``) at accuracy 10,000 (rank error 0.01%). Both are
+mergeable, so they aggregate partially per task and a hot merchant never sits
+in one task.
 """
 
 from __future__ import annotations
@@ -12,12 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardflow.functions.sketches import approx_distinct
 from cardflow.functions.timefn import day_of
 from cardflow.operators.graph import bipartite_components
 from cardflow.schema import TABLE_COLUMNS
 from cardflow.sources import tables as S
 
-DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
 
 
@@ -25,7 +25,7 @@ def approx_distinct_cards_per_merchant_day(spark: SparkSession, folder: str) ->
     """Estimated distinct cards per (merchant, day)."""
     t = S.stored(spark, folder)
     return t.groupBy("merchant_id", day_of("date").alias("day")).agg(
-        F.approx_count_distinct("card_id", DISTINCT_RSD).cast("double").alias("approx_cards")
+        approx_distinct("card_id").alias("approx_cards")
     )
 
 
@@ -33,7 +33,7 @@ def approx_daily_distinct_clients(spark: SparkSession, folder: str) -> DataFrame
     """Estimated distinct active clients per day."""
     t = S.stored(spark, folder)
     return t.groupBy(day_of("date").alias("day")).agg(
-        F.approx_count_distinct("client_id", DISTINCT_RSD).cast("double").alias("approx_clients")
+        approx_distinct("client_id").alias("approx_clients")
     )
 
 
