@@ -38,18 +38,22 @@ def unquote(field: Column) -> Column:
     quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
     inner = F.regexp_replace(F.substring(field, 2, 2147483647), r'"$', "")
     text = F.when(quoted, F.regexp_replace(inner, '""', '"')).otherwise(field)
-    return F.when(text != "", text)
+    return F.nullif(text, F.lit(""))
 
 
 def quotes_balanced(line: Column) -> Column:
-    return F.pmod(F.length(line) - F.length(F.regexp_replace(line, '"', "")), F.lit(2)) == 0
+    return F.pmod(F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit(""))), F.lit(2)) == 0
 
 
 def headers(lines: DataFrame, file_col: str = "src_file", line_col: str = "line_no") -> DataFrame:
-    """One row per file: ``header`` (names split at commas) from line 1."""
-    return lines.where(F.col(line_col) == 1).select(
+    """One row per file: ``header`` (names split at commas) from line 1.
+
+    Headers go to every task. Joined by shuffling on the file, all lines of a
+    large file would meet in one task.
+    """
+    return F.broadcast(lines.where(F.col(line_col) == 1).select(
         file_col, F.split(strip_cr("line"), ",", -1).alias("header")
-    )
+    ))
 
 
 def header_report(lines: DataFrame, required: Sequence[str] = RECORD_FIELDS) -> DataFrame:
@@ -62,7 +66,7 @@ def header_report(lines: DataFrame, required: Sequence[str] = RECORD_FIELDS) ->
         F.array_sort(F.array_except(F.col("header"), req)).alias("extra"),
     )
     body = lines.where(F.col("line_no") > 1).select("src_file", strip_cr("line").alias("line")).where(F.col("line") != "")
-    body = body.join(h.select("src_file", F.size("header").alias("_width")), "src_file", "left")
+    body = body.join(F.broadcast(h.select("src_file", F.size("header").alias("_width"))), "src_file", "left")
     bad = ~quotes_balanced(F.col("line")) | (F.size(split_fields(F.col("line"))) != F.col("_width"))
     counts = body.groupBy("src_file").agg(
         F.count(F.lit(1)).alias("data_lines"),
@@ -101,11 +105,8 @@ def lines_to_records(lines: DataFrame, required: Sequence[str] = RECORD_FIELDS)
     missing_cols = F.size(F.array_except(req, F.coalesce("header", F.array().cast("array<string>")))) > 0
     malformed = ~quotes_balanced(F.col("_text")) | (F.size("_fields") != F.size("header"))
     problem = F.when(missing_cols, F.lit(MISSING_COLUMNS)).when(malformed, F.lit(MALFORMED_LINE))
-    cols = [
-        unquote(F.element_at("_fields", F.array_position("header", c).cast("int"))).alias(c) for c in required
-    ]
-    return body.select(
-        "src_file", "line_no", "line",
-        *[F.when(problem.isNull(), col).alias(c) for col, c in zip(cols, required)],
-        problem.alias("problem"),
-    )
+    # Columns of their own, so that neither is worked out again for each use.
+    body = body.withColumn("problem", problem)
+    cells = [F.when(F.col("problem").isNull(), F.element_at("_fields", F.array_position("header", c).cast("int"))).alias(c) for c in required]
+    body = body.select("src_file", "line_no", "line", *cells, "problem")
+    return body.select("src_file", "line_no", "line", *[unquote(F.col(c)).alias(c) for c in required], "problem")

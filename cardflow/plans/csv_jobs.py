@@ -137,7 +137,16 @@ def load_lines(lines: DataFrame, table: TransactionTable, rejects: RejectsTable,
     """
     from cardflow.operators.csv_text import lines_to_records
 
-    recs = lines_to_records(lines)
+    # Split into fields once for all reads below.
+    recs = lines_to_records(lines).persist(StorageLevel.DISK_ONLY)
+    try:
+        return _load_split_lines(recs, table, rejects, line_rejects, now, earlier, on_invalid, date_formats, true_values)
+    finally:
+        recs.unpersist()
+
+
+def _load_split_lines(recs: DataFrame, table: TransactionTable, rejects: RejectsTable, line_rejects: RejectsTable,
+                      now: dt.datetime, earlier: DataFrame | None, on_invalid: str, date_formats, true_values) -> L.LoadResult:
     bad = recs.where(F.col("problem").isNotNull()).select(
         *DROP_ORDER, "line", F.array("problem").alias("violations"), F.lit(now).cast("timestamp").alias("rejected_at")
     )
@@ -146,7 +155,7 @@ def load_lines(lines: DataFrame, table: TransactionTable, rejects: RejectsTable,
     good = recs.where(F.col("problem").isNull()).select(*DROP_ORDER, *RECORD_FIELDS)
     result = L.load_records(good, table, rejects, now, earlier=earlier, order=DROP_ORDER, on_invalid=on_invalid,
                             date_formats=date_formats, true_values=true_values)
-    line_rejects.append(bad, result.load_id)
+    line_rejects.append(bad, result.load_id, resumed=False)
     return result
 
 

@@ -8,7 +8,9 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from cardflow.operators.csv_text import lines_to_records
 from cardflow.plans.csv_jobs import load_csv_files
+from cardflow.schema import RECORD_FIELDS
 from cardflow.sinks.table import TransactionTable
 from cardflow.sources.csv_files import read_csv_records
 
@@ -111,3 +113,18 @@ def test_fields_split_outside_quotes(spark):
     }
     got = spark.createDataFrame([(k,) for k in lines], "line string").select("line", split_fields(F.col("line")).alias("f")).collect()
     assert all(r["f"] == lines[r["line"]] for r in got)
+
+
+def test_lines_of_one_file_stay_in_many_tasks(spark):
+    # Made-up lines of one file.
+    lines = spark.range(1, 4001, numPartitions=4).select(
+        F.lit("a.csv").alias("src_file"), F.col("id").alias("line_no"),
+        F.when(F.col("id") == 1, ",".join(RECORD_FIELDS)).otherwise(",".join("1" * len(RECORD_FIELDS))).alias("line"),
+    )
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        tasks = [r["n"] for r in lines_to_records(lines).groupBy(F.spark_partition_id()).agg(F.count("*").alias("n")).collect()]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert sum(tasks) == 3999 and len(tasks) == 4
