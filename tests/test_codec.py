@@ -98,3 +98,16 @@ def test_header_check_on_tables(spark, odd):
     rep = csv_jobs.csv_header_check(spark, odd).collect()
     files = spark.read.parquet(f"{odd}/txn_csv_lines.parquet").select("src_file").distinct().count()
     assert len(rep) == files
+
+
+def test_plain_payloads_decode_like_fully_parsed_ones(spark):
+    # Made-up payloads. A space in front asks for the full parse and changes nothing else.
+    members = [
+        '"id": 1, "client_id": "a", "amount": 1.5', '"id":1,"client_id":7,"zip":null', '"client_id": true', '"amount": "3"', '"amount": NaN',
+        '"id": 01', '"id": 1 "zip": "2"', '"id": 1,', '"id": 1, "id": 2', '"zip": "a\tb"', '"zip": "a\\\\"', '"zip": "\\u00e9é"', '"date": "2024-02-30 00:00:00"',
+        '"date": "2024-02-29T01:02:03.9Z", "use_chip": false', '"use_chip": "true"', '"other": 1', '"amount": 1e999', '"id": 99999999999999999999', '"zip": "nan"',
+    ]
+    texts = ["{" + m + "}" for m in members] + ["{}", "{}{}", '{"id": 1} x', '{"id": 1}\n']
+    df = spark.createDataFrame([(i, bytearray(t.encode()), bytearray((" " + t).encode())) for i, t in enumerate(texts)], "i int, a binary, b binary")
+    plain, full = ([tuple(map(str, r)) for r in df.orderBy("i").select(*decode_payload(F.col(c))).collect()] for c in "ab")
+    assert plain == full

@@ -1,3 +1,4 @@
+import re
 from datetime import datetime
 from decimal import Decimal
 
@@ -6,6 +7,8 @@ from pyspark.sql import functions as F
 
 from cardflow.functions import parsing as P
 from cardflow.plans import csv_jobs
+from cardflow.plans.publish import typed_records
+from cardflow.sources import tables as S
 from tests import brute
 
 # Hand-picked texts beyond what the tables hold.
@@ -112,3 +115,10 @@ def test_normalise_matches_brute_force(spark, odd):
         assert r.violations == sorted(codes)
         assert (r.id, r.date, r.amount) == (i, d, a)
         assert r.use_chip == brute.parse_chip(src.use_chip)
+
+
+def test_normaliser_stays_short_enough_to_be_compiled(spark, small, capsys):
+    # The JVM only interprets methods of more than 8,000 bytes, which makes each row far dearer.
+    typed_records(S.csv_rows(spark, small)).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
