@@ -108,6 +108,32 @@ def test_velocity_alerts_count_a_repeated_batch_once(spark):
     assert [(r.id, r.txn_in_window) for r in alerts.read().collect()] == [(2, 3)]
 
 
+def test_velocity_alerts_form_no_pairs_of_a_busy_card(spark):
+    found, plans = [], []
+
+    class Alerts:
+        def has_batch(self, batch_id):
+            return False
+
+        def __call__(self, hits, batch_id):
+            plans.append(hits._jdf.queryExecution().optimizedPlan().toString())
+            found.append({r.id: r.txn_in_window for r in hits.collect()})
+
+    body = VelocityAlerts(spark, f"{new_run_dir(spark, 'velocity')}/seen", Alerts(), n=3)
+    start = dt.datetime(2024, 1, 1, 10)
+    at = [start + dt.timedelta(seconds=i * 7 % 1800) for i in range(2000)]
+    for batch, ids in enumerate((range(1500), range(1500, 2000))):
+        body(spark.createDataFrame([(i, "c", at[i]) for i in ids], "id int, card_id string, date timestamp_ntz"), batch)
+        want = {}
+        for i in range(ids[-1] + 1):
+            near = [j for j in range(ids[-1] + 1) if 0 <= (at[i] - at[j]).total_seconds() < 600]
+            if len(near) >= 3 and near[-1] >= ids[0]:
+                want[i] = len(near)
+        assert found[batch] == want
+    # The one join picks the weeks to read.
+    assert [p.count("Join ") for p in plans] == [1, 1]
+
+
 def test_amounts_beyond_the_table_are_not_alike(spark, tmp_path, odd):
     # Made-up messages: one id with two amounts, both too large to be stored.
     value = '{"id": 77, "date": "2024-01-01 00:00:00", "client_id": "1", "card_id": "2", "amount": %s, "use_chip": true, "merchant_id": "3"}'
