@@ -3,19 +3,21 @@
 A document holds a passage of the benchmark if the longest common subsequence of
 their words is long enough; for a looser paraphrase, the passage's answer must be
 there too. Windows of every document are compared with a passage word by word
-only if they hold enough of its words at all. That rules out no match, whatever
-words were changed and whatever stands beside them.
-
-Each match is also given its cosine in a latent space: passages are TF-IDF
-vectors, with document frequencies counted over the whole corpus, and a
-randomised singular value decomposition of them gives a space of few dimensions.
+only if they are near it in a latent space.
+
+Passages are TF-IDF vectors, with document frequencies counted over the whole
+corpus. A randomised singular value decomposition of each group of them, in a
+task of its own, gives a latent space with a dimension for each passage. The
+cosine that a window needs falls with the window's length by as much as other
+words beside a match can lower it. So no match is lost, whatever words were
+changed and whatever stands beside them.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,16 +25,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardflow.llm.shared import documents
+from cardflow.llm.shared import documents, mapped_array, run_folder, write_array
 from cardflow.llm.words import parts, span_hashes, text_bytes, word_spans
 
 #: Words of a block; windows are runs of whole blocks. Longer items are cut into passages of so many words.
 BLOCK = 16
 PASSAGE = 64
-#: Passages whose words are counted at once.
-GROUP = 256
-#: Dimensions of the latent space.
+#: Passages of a latent space, and so its dimensions at most. With fewer dimensions it would lose part of them.
 RANK = 128
+#: Least weight of a word, so that words of all documents still tell passages apart.
+LEAST_WEIGHT = 0.3
 #: Share of a passage's words, in order, that shows a copy; and that shows a paraphrase if the answer is there.
 COPY, PARAPHRASE, ANSWER = 0.75, 0.55, 0.8
 _END = np.isin(np.arange(256), list(b".,;:!?\"')"))
@@ -95,60 +97,53 @@ def _place(vocabulary: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 @dataclass
-class Group:
-    """Passages in order of their windows' blocks, the words to count for each, and how many of these a window needs."""
+class Space:
+    """Passages in order of their windows' blocks, and their latent space."""
 
     passages: np.ndarray
     blocks: np.ndarray
+    #: Places of the passages' words in the vocabulary.
+    words: np.ndarray
+    #: The latent vector of each of these words, and zeros for all others.
+    latent: np.ndarray
+    #: Unit vectors of the passages, as columns.
+    targets: np.ndarray
+    #: The least that a match reaches along each of them.
     needed: np.ndarray
-    #: Places of the counted words in the vocabulary, and the passage of the group that each is counted for.
-    places: np.ndarray
-    columns: np.ndarray
 
     @classmethod
-    def all(cls, passages: list[np.ndarray], vocabulary: np.ndarray, idf: np.ndarray) -> list[Group]:
-        """Leave out a passage's most common words, up to half of those that a match needs.
-
-        A match that needs n words still holds n - k of the others if k are left out, and few other windows do.
-        """
-        # Windows that hold a passage wherever it begins.
-        blocks = np.array([-(-(len(w) + BLOCK - 1) // BLOCK) for w in passages])
-        order = np.argsort(blocks, kind="stable")
-        out = []
-        for i in range(0, len(order), GROUP):
-            some = order[i : i + GROUP]
-            needed, places = [], []
-            for p in some:
-                place, n = np.unique(_place(vocabulary, passages[p])[1], return_counts=True)
-                least = least_words(len(passages[p]))
-                common = np.argsort(idf[place], kind="stable")
-                left_out = np.concatenate([[0], np.cumsum(n[common])])
-                k = int(np.searchsorted(left_out, least // 2, "right")) - 1
-                needed.append(least - left_out[k])
-                places.append(place[common[k:]])
-            out.append(cls(some, blocks[some], np.array(needed, np.uint8), np.concatenate(places), np.repeat(np.arange(len(some)), [len(x) for x in places])))
-        return out
-
-    def candidates(self, grid: np.ndarray, vocabulary_size: int) -> Iterator[tuple[int, int, int]]:
-        """(first block, blocks, passage) of the windows that hold enough words. ``grid`` has the words' places by block, or ``vocabulary_size``."""
-        distinct, rows = np.unique(self.places, return_inverse=True)
-        counted = np.zeros((len(distinct) + 1, len(self.passages)), np.uint8)
-        counted[rows, self.columns] = 1
-        row = np.full(vocabulary_size + 1, len(distinct), np.int32)
-        row[distinct] = np.arange(len(distinct))
+    def of(cls, some: np.ndarray, blocks: np.ndarray, places: list[np.ndarray], weights: np.ndarray, basis: np.ndarray) -> Space:
+        """``some`` passages, each given by the ``places`` of all its words. ``basis`` has a row for each distinct one of these."""
+        words = np.unique(np.concatenate(places))
+        latent = np.vstack([basis * weights[words, None], np.zeros((1, basis.shape[1]))])
+        targets = np.stack([latent[np.searchsorted(words, np.unique(p))].sum(axis=0) for p in places], axis=1)
+        lengths = np.linalg.norm(targets, axis=0)
+        # A match may hold the passage's lightest words only.
+        needed = [np.sort(weights[p] ** 2)[: least_words(len(p))].sum() for p in places]
+        return cls(some, blocks, words, latent.astype(np.float32), (targets / lengths).astype(np.float32), (needed / lengths).astype(np.float32))
+
+    def candidates(self, grid: np.ndarray, vocabulary_size: int) -> Iterator[tuple[int, int, int, float]]:
+        """(first block, blocks, passage, cosine) of the windows near a passage. ``grid`` has the words' places by block, or ``vocabulary_size``."""
+        row = np.full(vocabulary_size + 1, len(self.words), np.int32)
+        row[self.words] = np.arange(len(self.words))
         most = int(self.blocks[-1])
         for i in range(0, len(grid), 4096):
             here = row[grid[i : i + 4096 + most - 1]]
-            held = np.zeros((len(here), len(self.passages)), np.uint8)
+            held = np.zeros((len(here), self.latent.shape[1]), np.float32)
             for k in range(BLOCK):
-                held += counted[here[:, k]]
+                held += self.latent[here[:, k]]
             window = held.copy()
             for size in range(1, most + 1):
                 if size > 1:
                     window[: 1 - size] += held[size - 1 :]
                 a, b = np.searchsorted(self.blocks, [size, size + 1])
-                for w, t in np.argwhere(window[:4096, a:b] >= self.needed[a:b]).tolist() if b > a else ():
-                    yield i + w, size, int(self.passages[a + t])
+                if b > a:
+                    lengths = np.maximum(np.linalg.norm(window[:4096], axis=1), 1e-9)[:, None]
+                    cosines = window[:4096] @ self.targets[:, a:b] / lengths
+                    # Sums are rounded.
+                    near = np.argwhere(cosines >= self.needed[a:b] / lengths * 0.999 - 1e-5)
+                    for (w, t), cosine in zip(near.tolist(), cosines[near[:, 0], near[:, 1]].tolist()):
+                        yield i + w, size, int(self.passages[a + t]), cosine
 
 
 def inverse_frequencies(docs: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
@@ -178,23 +173,40 @@ def inverse_frequencies(docs: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
     for word, times in n.items():
         if word >= 0:
             found[word] = times
-    return np.log((n.get(-1, 0) + 1) / (found + 1)) + 1e-3
-
-
-def latent_basis(passages: list[np.ndarray], idf: np.ndarray, vocabulary: np.ndarray, rank: int, rounds: int = 3) -> np.ndarray:
-    """Leading right singular vectors (words by ``rank``) of the TF-IDF matrix of ``passages``, by randomised subspace iteration."""
-    rank = min(rank, len(vocabulary), len(passages))
-    rows = []
-    for words in passages:
-        place, n = np.unique(_place(vocabulary, words)[1], return_counts=True)
-        row = (n * idf[place]).astype(np.float32)
-        rows.append((place, row / np.linalg.norm(row)))
-    basis = np.linalg.qr(np.random.default_rng(11).standard_normal((len(vocabulary), rank), np.float32))[0]
+    return np.log((n.get(-1, 0) + 1) / (found + 1)) + LEAST_WEIGHT
+
+
+def latent_basis(places: list[np.ndarray], weights: np.ndarray, rank: int = RANK, rounds: int = 3) -> np.ndarray:
+    """Leading right singular vectors of the TF-IDF matrix of passages, by randomised subspace iteration.
+
+    There is a row for each distinct word of the passages, in order of the words' ``places``.
+    """
+    words = np.unique(np.concatenate(places))
+    matrix = np.zeros((len(places), len(words)))
+    for row, p in zip(matrix, places):
+        row[np.searchsorted(words, p)] = weights[p]
+    matrix /= np.linalg.norm(matrix, axis=1)[:, None]
+    basis = np.random.default_rng(11).standard_normal((len(words), min(rank, *matrix.shape)))
     for _ in range(rounds):
-        total = np.zeros_like(basis)
-        for place, row in rows:
-            total[place] += np.outer(row, row @ basis[place])
-        basis = np.linalg.qr(total)[0]
+        basis = np.linalg.qr(matrix.T @ (matrix @ basis))[0]
+    return basis
+
+
+def latent_spaces(spark: SparkSession, groups: list[list[np.ndarray]], weights: np.ndarray) -> Callable[[int], np.ndarray]:
+    """Decompose each group of passages in a task of its own; what is returned reads the basis of a group."""
+    folder = run_folder(spark, "latent-spaces")
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbers = batch.column("id").to_pylist()
+            names = [write_array(folder, latent_basis(groups[g], weights)) for g in numbers]
+            yield pa.RecordBatch.from_arrays([pa.array(numbers, pa.int64()), pa.array(names, pa.string())], ["id", "name"])
+
+    names = dict(map(tuple, spark.range(0, len(groups), 1, len(groups)).mapInArrow(fit, "id long, name string").collect()))
+
+    def basis(group: int) -> np.ndarray:
+        return mapped_array(folder, names[group], np.dtype(float)).reshape(len(np.unique(np.concatenate(groups[group]))), -1)
+
     return basis
 
 
@@ -212,21 +224,19 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     if not passages.items:
         return spark.createDataFrame([], schema)
     vocabulary = np.unique(np.concatenate(passages.words))
-    idf = inverse_frequencies(docs, vocabulary)
-    basis = latent_basis(passages.words, idf, vocabulary, RANK)
-    latent = (basis * idf[:, None]).astype(np.float32)
-    targets = np.stack([latent[_place(vocabulary, w)[1]].sum(axis=0) for w in passages.words])
-    targets = targets / np.maximum(np.linalg.norm(targets, axis=1), 1e-9)[:, None]
-    groups = Group.all(passages.words, vocabulary, idf)
+    weights = inverse_frequencies(docs, vocabulary)
+    places = [np.searchsorted(vocabulary, w) for w in passages.words]
+    # Windows that hold a passage wherever it begins.
+    blocks = np.array([-(-(len(w) + BLOCK - 1) // BLOCK) for w in passages.words])
+    order = np.argsort(blocks, kind="stable")
+    groups = [order[i : i + RANK] for i in range(0, len(order), RANK)]
+    basis = latent_spaces(spark, [[places[p] for p in some] for some in groups], weights)
     items = np.array(passages.items)
     times = [Counter(w.tolist()) for w in passages.words]
     least = [least_words(len(w)) for w in passages.words]
 
-    def cosine(words: np.ndarray, p: int) -> float:
-        window = latent[_place(vocabulary, words)[1]].sum(axis=0)
-        return float(window @ targets[p] / max(np.linalg.norm(window), 1e-9))
-
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        spaces = [Space.of(some, blocks[some], [places[p] for p in some], weights, basis(g)) for g, some in enumerate(groups)]
         for batch in batches:
             for a, b in parts(batch.column("text"), 1 << 21):
                 words, offsets = plain_words(batch.column("text").slice(a, b - a))
@@ -239,8 +249,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                 grid = np.full(first[-1] * BLOCK, len(vocabulary), np.int32)
                 grid[first[doc] * BLOCK + known - offsets[doc]] = place
                 found: dict[tuple, tuple] = {}
-                for group in groups:
-                    for block, size, p in group.candidates(grid.reshape(-1, BLOCK), len(vocabulary)):
+                for space in spaces:
+                    for block, size, p, cosine in space.candidates(grid.reshape(-1, BLOCK), len(vocabulary)):
                         d = int(np.searchsorted(first, block, "right")) - 1
                         begin = offsets[d] + (block - first[d]) * BLOCK
                         window = words[begin : min(begin + size * BLOCK, offsets[d + 1])]
@@ -252,7 +262,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                         answer = passages.answers[p]
                         if overlap >= COPY or overlap >= PARAPHRASE and common_subsequence(answer.tolist(), here) >= ANSWER * len(answer):
                             key = (a + d, int(items[p]))
-                            found[key] = max(found.get(key, (0.0, 0.0)), (overlap, cosine(window, p)))
+                            found[key] = max(found.get(key, (0.0, 0.0)), (overlap, cosine))
                 if found:
                     ids = batch.column("doc_id").take(pa.array([d for d, _ in found]))
                     yield pa.RecordBatch.from_arrays(

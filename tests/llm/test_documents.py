@@ -7,11 +7,12 @@ import random
 import re
 import zlib
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from cardflow.llm.decontamination import common_subsequence, find_contamination
+from cardflow.llm.decontamination import BLOCK, PARAPHRASE, Space, common_subsequence, find_contamination, latent_basis
 from cardflow.llm.language_model import log_probabilities
 from cardflow.llm.language_model import train as train_model
 from cardflow.llm.licences import dice, find_licences
@@ -240,6 +241,26 @@ def test_contamination_finds_copies_beside_words_of_many_items(spark):
     assert {(r["doc_id"], r["item_id"]) for r in found.where("doc_id < 1000").collect()} == {(i, i) for i, _ in short}
 
 
+def test_latent_cosine_picks_every_window_that_can_match_and_few_others():
+    rng = np.random.default_rng(14)
+    # Made-up words by frequency, and passages of up to three windows' blocks; two are nearly the same.
+    weights = np.linspace(0.3, 9, 900)
+    passages = [np.minimum(rng.exponential(150, n).astype(int), 899) for n in rng.integers(15, 33, 100)]
+    passages[1] = np.append(passages[0][1:], 5)
+    blocks = np.full(len(passages), 3)
+    space = Space.of(np.arange(len(passages)), blocks, passages, weights, latent_basis(passages, weights))
+    windows = np.minimum(rng.exponential(150, (400, 3 * BLOCK)).astype(int), 899)
+    for window, p in zip(windows, passages):
+        # The lightest words of a passage between the heaviest ones of others.
+        lightest = np.sort(p)[: int(np.ceil(PARAPHRASE * len(p)))]
+        window[:] = rng.permutation(np.concatenate([lightest, 899 - window[len(lightest) :] // 9]))
+    near = {(i // 3, p) for i, _, p, _ in space.candidates(windows.reshape(-1, BLOCK), len(weights)) if i % 3 == 0}
+    can = {(i, p) for i, w in enumerate(windows) for p, words in enumerate(passages)
+           if sum(min((w == x).sum(), (words == x).sum()) for x in set(words.tolist())) >= PARAPHRASE * len(words)}
+    assert {(i, i) for i in range(len(passages))} <= can <= near
+    assert len(near) < 0.2 * len(windows) * len(passages)
+
+
 def test_common_subsequence_equals_dynamic_programming():
     rng = random.Random(1)
     for _ in range(50):
