@@ -1,7 +1,9 @@
 """Operators over documents against plain Python, on small tables built here that hold odd rows."""
 
+import collections
 import hashlib
 import itertools
+import math
 import os
 import random
 import re
@@ -13,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardflow.llm.decontamination import BLOCK, PARAPHRASE, Space, common_subsequence, find_contamination, latent_basis
-from cardflow.llm.language_model import log_probabilities
+from cardflow.llm.language_model import discounts, log_probabilities
 from cardflow.llm.language_model import train as train_model
 from cardflow.llm.licences import dice, find_licences
 from cardflow.llm.packing import pack, token_pieces
@@ -179,6 +181,50 @@ def test_language_model_uses_more_than_one_word_before(spark):
     assert scores[0][1] > scores[2][1] + 20
 
 
+def plain_trigram_scores(training, texts):
+    """log10 probabilities by interpolated modified Kneser-Ney over runs of three words."""
+
+    def sequence(text):
+        return ["<", "<", *words(text), ">"]
+
+    runs = collections.Counter(tuple(s[i : i + 3]) for s in map(sequence, training) for i in range(len(s) - 2))
+    pairs = collections.Counter(r[1:] for r in runs)
+    levels = [collections.Counter(p[1:] for p in pairs), pairs, runs]
+    found = [discounts(np.array([sum(n == k for n in level.values()) for k in (1, 2, 3, 4)])) for level in levels]
+    following = [collections.defaultdict(list) for _ in levels]
+    for level, by in zip(levels, following):
+        for run, n in level.items():
+            by[run[:-1]].append(n)
+
+    def probability(run):
+        level, d = levels[len(run) - 1], found[len(run) - 1]
+        after = following[len(run) - 1][run[:-1]]
+        lower = probability(run[1:]) if len(run) > 1 else 1 / (len(levels[0]) + 1)
+        if not after:
+            return lower
+        return (max(level[run] - d[min(level[run], 3)], 0) + sum(d[min(n, 3)] for n in after) * lower) / sum(after)
+
+    return [sum(math.log10(probability(tuple(s[i : i + 3]))) for i in range(len(s) - 2)) for s in map(sequence, texts)]
+
+
+def test_language_model_equals_a_plain_one(docs, rows):
+    training = [t for i, t, *_ in rows if i % 3]
+    got = sorted(log_probabilities(docs, train_model(docs.where("doc_id % 3 != 0"))).collect(), key=lambda r: (r["doc_id"], r["score"]))
+    same = sorted(zip([i for i, *_ in rows], plain_trigram_scores(training, [t for _, t, *_ in rows])))
+    assert [r["doc_id"] for r in got] == [i for i, _ in same]
+    assert np.allclose([r["score"] for r in got], [x for _, x in same], rtol=1e-9)
+
+
+def test_language_model_takes_little_room_for_new_runs(spark):
+    rng = random.Random(9)
+    # Made-up texts in which nearly every two words are together for the first time.
+    texts = [" ".join(f"w{rng.randrange(3000)}" for _ in range(500)) for _ in range(400)]
+    model = train_model(spark.createDataFrame([(t,) for t in texts], "text string"))
+    runs = len({r for t in texts for s in [t.split()] for r in zip(s, s[1:], s[2:])})
+    files = [os.path.join(model.folder, name) for name in os.listdir(model.folder)]
+    assert sum(map(os.path.getsize, files)) < 16 * runs
+
+
 def test_toxicity_learns_held_out_texts(spark, none):
     rng = random.Random(8)
     # Invented insults stand for toxic words.
